@@ -9,18 +9,41 @@ POINT_COLUMNS = ["side", "entity_id", "x", "y", "is_match", "computed_at"]
 
 
 def match_points(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Each pair row gives a 'request' point and a 'driver' point.
+    if pairs.isStreaming:
+        return match_points_stacked(pairs, keep)
+    return match_points_union(pairs, keep)
 
-    x is the longitude field and y the latitude field of that side. The
-    split is a single ``stack`` in one pass over the input; nothing is
-    dropped or merged. ``keep`` carries extra input columns along.
-    """
+
+def match_points_stacked(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The same split as one ``stack`` generator in a single pass; used for
+    streams, where a union would read the source twice."""
     extra = list(keep or [])
     return pairs.select(
-        F.expr(
-            "stack(2, 'request', request_id, request_longitude, request_latitude, "
-            "'driver', driver_id, driver_longitude, driver_latitude) "
-            "as (side, entity_id, x, y)"
-        ),
+        F.expr("stack(2, 'request', request_id, request_longitude, request_latitude, "
+               "'driver', driver_id, driver_longitude, driver_latitude) as (side, entity_id, x, y)"),
         "is_match", "computed_at", *extra,
     )
+
+
+def match_points_union(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each pair row gives a 'request' point and a 'driver' point.
+
+    x is the longitude field and y the latitude field of that side; nothing
+    is dropped or merged. ``keep`` carries extra input columns along.
+
+    The two sides are a union of two projections. Each reads only its own
+    side's columns from a columnar source (the flag and tick are shared),
+    and, unlike a ``stack`` generator, a union lets the zone test that
+    usually follows compile into small, separately JIT-compiled methods.
+    """
+    extra = list(keep or [])
+    sides = []
+    for side in ("request", "driver"):
+        sides.append(pairs.select(
+            F.lit(side).alias("side"),
+            F.col(f"{side}_id").alias("entity_id"),
+            F.col(f"{side}_longitude").alias("x"),
+            F.col(f"{side}_latitude").alias("y"),
+            "is_match", "computed_at", *extra,
+        ))
+    return sides[0].unionByName(sides[1])

@@ -2,17 +2,21 @@
 
 Spark has no spatial join strategy, so the join is made an equi-join:
 
-1. Each zone's bounding box is cut into square grid cells; cells group the
-   zones whose box touches them into a candidate list (the zone index).
-2. Each point computes its own cell and picks up that cell's candidates with
-   a many-to-one join (broadcast when the index is provably small, shuffled
-   otherwise).
-3. The exact covering test runs on the few candidates inside the row, giving
-   an array of covering zone names per point. Exploding it yields one row
-   per (point, zone); its size gives coverage counts without another shuffle.
-
-The cell size follows the zones (median box extent, never finer than 1/64
-of the widest box), so each zone spans a bounded number of cells.
+1. Each zone's bounding box is cut into square grid cells; every (cell,
+   zone) pair is one row of the zone index, carrying the zone's box and its
+   edges.
+2. Each point computes its own cell and joins the index rows of that cell
+   (broadcast when the index is provably small, shuffled otherwise).
+3. The exact covering test is ordinary arithmetic on edge k of the array
+   for k up to the largest edge count (missing edges are null and vote 0),
+   so it runs inside whole-stage code generation with no lambda calls.
+
+Cells are finer than the zones (1/16 of the median box extent, never finer
+than 1/64 of the widest box). A cell that no edge of a zone comes near lies
+wholly inside or wholly outside that zone: the index keeps such a cell only
+when it is inside, flagged ``interior``, and points there need no edge test.
+Only cells crossed by a zone's boundary pay for the exact test, so its cost
+follows the length of the borders, not the number of points.
 """
 
 from __future__ import annotations
@@ -24,74 +28,147 @@ from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
 
-# Largest zone index (candidate entries) shipped to every task.
-BROADCAST_MAX_ENTRIES = 200_000
+# Largest zone index (cell, zone rows) shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
 
 
 @dataclass
 class ZoneIndex:
     """Zones keyed by grid cell, plus how to join against them."""
-    cells: DataFrame          # cx, cy, candidates array<struct<zone, edges, box>>
+    cells: DataFrame          # _cx, _cy, zone, box, interior flag, edges
     cell_size: float
+    n_edges: int
     broadcastable: bool
 
 
-def choose_cell_size(zones: DataFrame) -> float:
-    """Grid cell size from the zone boxes (one small aggregate)."""
+def _edge(k: int) -> tuple[Column, Column, Column, Column]:
+    e = F.get(F.col("edges"), k)
+    return e["x1"], e["y1"], e["x2"], e["y2"]
+
+
+CELLS_PER_EXTENT = 16
+# Safety margin (relative to the coordinate magnitude) around a cell when
+# deciding that no edge comes near it; far above any rounding in x / size.
+CELL_MARGIN = 1e-9
+
+
+def zone_stats(zones: DataFrame) -> tuple[float, int]:
+    """Grid cell size and the largest edge count, from one small aggregate."""
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
     row = zones.select(
         F.percentile_approx(extent, 0.5).alias("median"),
         F.max(extent).alias("widest"),
+        F.max(F.size("edges")).alias("n_edges"),
     ).first()
     median = row["median"] or 0.0
     widest = row["widest"] or 0.0
-    size = max(median, widest / 64.0)
-    return float(size) if size > 0 else 1.0
+    size = max(median / CELLS_PER_EXTENT, widest / 64.0)
+    return (float(size) if size > 0 else 1.0), int(row["n_edges"] or 0)
 
 
 def build_zone_index(zones: DataFrame, cell_size: float | None = None,
-                     broadcast_max_entries: int = BROADCAST_MAX_ENTRIES) -> ZoneIndex:
-    """Cut zone boxes into grid cells and list the candidate zones per cell."""
-    size = cell_size or choose_cell_size(zones)
+                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> ZoneIndex:
+    """Cut zone boxes into grid cells, one index row per (cell, zone)."""
+    size, n_edges = zone_stats(zones)
+    size = cell_size or size
     s = F.lit(float(size))
-    exploded = zones.select(
+    cells = zones.select(
         "zone", "edges", "min_x", "max_x", "min_y", "max_y",
-        F.explode(F.sequence(G.grid_cell(F.col("min_x"), s), G.grid_cell(F.col("max_x"), s))).alias("cx"),
+        F.explode(F.sequence(G.grid_cell(F.col("min_x"), s), G.grid_cell(F.col("max_x"), s))).alias("_cx"),
         F.sequence(G.grid_cell(F.col("min_y"), s), G.grid_cell(F.col("max_y"), s)).alias("_cys"),
-    ).select("*", F.explode("_cys").alias("cy")).drop("_cys")
-    entries = exploded.count()
-    cells = exploded.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("zone", "edges", "min_x", "max_x", "min_y", "max_y")).alias("candidates")
-    )
-    return ZoneIndex(cells=cells, cell_size=size, broadcastable=entries <= broadcast_max_entries)
-
-
-def covering_zones(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y",
-                   out: str = "zones") -> DataFrame:
-    """Add ``out``: sorted array of the names of all zones covering (x, y).
-
-    Points with a null coordinate or in no zone get an empty array. Every
-    input row is kept, so row counts are preserved.
-    """
+    ).select("*", F.explode("_cys").alias("_cy")).drop("_cys")
+    # Expanded cell box: every point whose cell this is lies inside it.
+    magnitude = F.greatest(F.abs("min_x"), F.abs("max_x"), F.abs("min_y"), F.abs("max_y"))
+    m = (F.lit(1.0) + magnitude) * F.lit(CELL_MARGIN)
+    bx0, bx1 = F.col("_cx") * s - m, (F.col("_cx") + 1) * s + m
+    by0, by1 = F.col("_cy") * s - m, (F.col("_cy") + 1) * s + m
+    touched = F.exists("edges", lambda e: (
+        (F.least(e["x1"], e["x2"]) <= bx1) & (F.greatest(e["x1"], e["x2"]) >= bx0)
+        & (F.least(e["y1"], e["y2"]) <= by1) & (F.greatest(e["y1"], e["y2"]) >= by0)))
+    cx_mid = (F.col("_cx") + F.lit(0.5)) * s
+    cy_mid = (F.col("_cy") + F.lit(0.5)) * s
+    cells = cells.withColumn("_touched", touched).withColumn(
+        "_mid_in", G.covers(F.col("edges"), cx_mid, cy_mid))
+    cells = cells.where(F.col("_touched") | F.col("_mid_in")).select(
+        "_cx", "_cy", "zone", "min_x", "max_x", "min_y", "max_y",
+        (~F.col("_touched")).alias("interior"), "edges")
+    rows = cells.count()
+    return ZoneIndex(cells=cells, cell_size=size, n_edges=n_edges,
+                     broadcastable=rows <= broadcast_max_rows)
+
+
+def edge_orientation(x: Column, y: Column, k: int) -> Column:
+    """(x2 - x1)(y - y1) - (y2 - y1)(x - x1) for edge k: zero exactly when
+    the two products are equal, positive when the point is left of the edge."""
+    x1, y1, x2, y2 = _edge(k)
+    return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+
+
+def edge_vote(x: Column, y: Column, k: int, c: Column) -> Column:
+    """2 when the point lies on edge k, 1 when a ray towards +x crosses it, else 0."""
+    x1, y1, x2, y2 = _edge(k)
+    on_edge = ((c == 0)
+               & (x >= F.least(x1, x2)) & (x <= F.greatest(x1, x2))
+               & (y >= F.least(y1, y2)) & (y <= F.greatest(y1, y2)))
+    crosses = ((y1 <= y) & (y < y2) & (c > 0)) | ((y2 <= y) & (y < y1) & (c < 0))
+    return F.when(on_edge, F.lit(2)).when(crosses, F.lit(1)).otherwise(F.lit(0))
+
+
+def covered_by_votes(votes: list[Column]) -> Column:
+    """On any edge, or an odd number of crossings."""
+    on_any = F.lit(False)
+    crossings = F.lit(0)
+    for v in votes:
+        on_any = on_any | (v == 2)
+        crossings = crossings + F.when(v == 1, F.lit(1)).otherwise(F.lit(0))
+    return on_any | (F.pmod(crossings, F.lit(2)) == 1)
+
+
+def _candidates(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str) -> DataFrame:
     s = F.lit(float(index.cell_size))
     keyed = points.withColumn("_cx", G.grid_cell(F.col(x), s)).withColumn("_cy", G.grid_cell(F.col(y), s))
-    cells = index.cells.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
-    if index.broadcastable:
-        cells = F.broadcast(cells)
-    joined = keyed.join(cells, ["_cx", "_cy"], "left")
-    px, py = F.col(x), F.col(y)
+    cells = F.broadcast(index.cells) if index.broadcastable else index.cells
+    return keyed.join(cells, ["_cx", "_cy"], how)
 
-    def hit(z: Column) -> Column:
-        return G.in_box(px, py, z["min_x"], z["max_x"], z["min_y"], z["max_y"]) & G.covers(z["edges"], px, py)
 
-    names = F.transform(F.filter(F.col("candidates"), hit), lambda z: z["zone"])
-    return joined.withColumn(
-        out, F.array_sort(F.coalesce(names, F.array().cast("array<string>")))
-    ).drop("_cx", "_cy", "candidates")
+def _index_columns(index: ZoneIndex) -> list[str]:
+    return ["_cx", "_cy", "min_x", "max_x", "min_y", "max_y", "interior", "edges"]
 
 
 def zone_join(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y") -> DataFrame:
-    """One row per (point, covering zone); points in no zone drop out."""
-    return covering_zones(points, index, x, y, "_zones").select(
-        "*", F.explode("_zones").alias("zone")
-    ).drop("_zones")
+    """One row per (point, covering zone); points in no zone drop out.
+
+    A point on a shared border or vertex gives one row per zone; a point
+    with a null coordinate joins none.
+
+    The test is laid out as one small projection per edge (orientation,
+    then the edge's vote) and an explode of the zone when the votes say
+    covered. Each step's generated code stays small enough for the JIT
+    compiler, and the orientation is computed once per edge. (A single
+    filter would be pushed into the join condition as one huge expression.)
+    """
+    px, py = F.col(x), F.col(y)
+    in_box = G.in_box(px, py, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
+    cur = _candidates(points, index, x, y, "inner").where(F.col("interior") | in_box)
+    n = index.n_edges
+    edge_test = ~F.col("interior")
+    for k in range(n):
+        cur = cur.withColumn(f"_c{k}", F.when(edge_test, edge_orientation(px, py, k)))
+        cur = cur.withColumn(f"_v{k}", F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))))
+    covered = F.col("interior") | covered_by_votes([F.col(f"_v{k}") for k in range(n)])
+    hit_zone = F.when(covered, F.array(F.col("zone"))).otherwise(F.array().cast("array<string>"))
+    keep = [c for c in points.columns if c != "zone"]
+    return cur.select(*keep, F.explode(hit_zone).alias("zone"))
+
+
+def covering_zones(points: DataFrame, index: ZoneIndex, key: list[str], x: str = "x",
+                   y: str = "y", out: str = "zones") -> DataFrame:
+    """One row per distinct ``key`` with ``out``: the sorted covering zone names.
+
+    ``key`` must determine the position (e.g. a probe id, or (x, y)
+    itself). Keys in no zone get an empty array.
+    """
+    hits = zone_join(points.select(*key, *[c for c in (x, y) if c not in key]), index, x, y)
+    found = hits.groupBy(*key).agg(F.array_sort(F.collect_list("zone")).alias(out))
+    return points.select(*key).distinct().join(found, key, "left").withColumn(
+        out, F.coalesce(F.col(out), F.array().cast("array<string>")))

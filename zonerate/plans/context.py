@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonerate.operators.points import match_points
 from zonerate.operators.zone_join import ZoneIndex, build_zone_index, covering_zones, zone_join
@@ -35,7 +36,16 @@ def zoned_points(spark: SparkSession, root: str, keep: list[str] | None = None,
     return zone_join(match_points(read_matchings(spark, root), keep), z.index)
 
 
-def points_with_zone_lists(spark: SparkSession, root: str, zones: Zones | None = None) -> DataFrame:
-    """Every request and driver point with the sorted names of its zones."""
+def positions_with_zone_lists(spark: SparkSession, root: str, zones: Zones | None = None) -> DataFrame:
+    """Request and driver positions with their row counts and covering zones.
+
+    Points are first reduced to (side, x, y, rows); the covering test then
+    runs once per distinct position and joins back on (x, y). Positions
+    with a null coordinate keep a null ``zones``.
+    """
     z = zones or load_zone_context(spark, root)
-    return covering_zones(match_points(read_matchings(spark, root)), z.index)
+    pts = match_points(read_matchings(spark, root)).groupBy("side", "x", "y").agg(
+        F.count(F.lit(1)).alias("rows"))
+    positions = pts.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("x", "y").distinct()
+    zoned = covering_zones(positions, z.index, key=["x", "y"])
+    return pts.join(zoned, ["x", "y"], "left")

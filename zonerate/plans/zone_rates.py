@@ -19,7 +19,7 @@ from zonerate.functions import geometry as G
 from zonerate.operators import rates as R
 from zonerate.operators.points import match_points
 from zonerate.operators.zone_join import zone_join
-from zonerate.plans.context import load_zone_context, points_with_zone_lists, zoned_points
+from zonerate.plans.context import load_zone_context, positions_with_zone_lists, zoned_points
 from zonerate.session import fresh_dir
 from zonerate.sources.tables import read_matchings
 from zonerate.sources.writers import write_rates_by_side
@@ -96,25 +96,27 @@ def rates_with_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per side: points with a missing coordinate, in no, one or several zones."""
-    pts = points_with_zone_lists(spark, root)
+    pos = positions_with_zone_lists(spark, root)
     n = F.size("zones")
     has_pos = F.col("x").isNotNull() & F.col("y").isNotNull()
-    return pts.groupBy("side").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count_if(~has_pos).cast("bigint").alias("null_points"),
-        F.count_if(has_pos & (n == 0)).cast("bigint").alias("no_zone"),
-        F.count_if(has_pos & (n == 1)).cast("bigint").alias("one_zone"),
-        F.count_if(has_pos & (n >= 2)).cast("bigint").alias("multi_zone"),
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("rows")).otherwise(F.lit(0))).cast("bigint")
+
+    return pos.groupBy("side").agg(
+        F.sum("rows").cast("bigint").alias("points"),
+        rows_where(~has_pos).alias("null_points"),
+        rows_where(has_pos & (n == 0)).alias("no_zone"),
+        rows_where(has_pos & (n == 1)).alias("one_zone"),
+        rows_where(has_pos & (n >= 2)).alias("multi_zone"),
     )
 
 
 def border_points(spark: SparkSession, root: str) -> DataFrame:
     """Distinct positions covered by two or more zones, per side."""
-    pts = points_with_zone_lists(spark, root).where(F.size("zones") >= 2)
-    return pts.groupBy("side", "x", "y").agg(
-        F.first("zones").alias("zones"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select("side", "x", "y", "zones", F.size("zones").cast("int").alias("n_zones"), "rows")
+    pos = positions_with_zone_lists(spark, root).where(F.size("zones") >= 2)
+    return pos.select("side", "x", "y", "zones", F.size("zones").cast("int").alias("n_zones"),
+                      F.col("rows").cast("bigint"))
 
 
 def rate_5min(spark: SparkSession, root: str) -> DataFrame:
