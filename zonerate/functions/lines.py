@@ -49,14 +49,18 @@ def _strip(c: Column) -> Column:
 
 def line_reason(value: Column) -> Column:
     """First grammar rule the line breaks, or null for a valid line."""
-    f = split_fields(value)
+    return fields_reason(split_fields(value), value.isNull())
+
+
+def fields_reason(f: Column, value_is_null: Column) -> Column:
+    """``line_reason`` from an already split field array."""
     numbers_ok = None
     for i in COORDINATE_FIELDS:
         ok = _field(f, i).rlike(DECIMAL)
         numbers_ok = ok if numbers_ok is None else (numbers_ok & ok)
     time_ok = _field(f, 9).rlike(INTEGER) & _strip(_field(f, 9)).try_cast("bigint").isNotNull()
     return (
-        F.when(value.isNull() | (F.size(f) != 9), F.lit("field_count"))
+        F.when(value_is_null | (F.size(f) != 9), F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
         .when(~_field(f, 8).rlike(FLAG), F.lit("bad_flag"))
         .when(~time_ok, F.lit("bad_time"))
@@ -65,7 +69,11 @@ def line_reason(value: Column) -> Column:
 
 def decoded_fields(value: Column) -> list[Column]:
     """Typed fields of a line (meaningful only where ``line_reason`` is null)."""
-    f = split_fields(value)
+    return typed_fields(split_fields(value))
+
+
+def typed_fields(f: Column) -> list[Column]:
+    """``decoded_fields`` from an already split field array."""
     return [
         _field(f, 1).alias("matching_id"),
         _field(f, 2).alias("request_id"),
@@ -91,3 +99,8 @@ def body_lines(body: Column) -> Column:
 def line_tick(value: Column) -> Column:
     """The computed_at field of a line as bigint (null when unparsable)."""
     return _strip(_field(split_fields(value), 9)).try_cast("bigint")
+
+
+def fields_tick(f: Column) -> Column:
+    """The computed_at field of a split line as bigint (null when unparsable)."""
+    return _strip(_field(f, 9)).try_cast("bigint")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
+from zonerate.operators.stages import stage_break
 
 # Largest zone index (cell, zone rows) shipped whole to every task.
 BROADCAST_MAX_ROWS = 200_000
@@ -124,6 +125,10 @@ def covered_by_votes(votes: list[Column]) -> Column:
     return on_any | (F.pmod(crossings, F.lit(2)) == 1)
 
 
+# Edges tested per generated-code stage (see ``zone_join``).
+EDGES_PER_STAGE = 2
+
+
 def _candidates(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str) -> DataFrame:
     s = F.lit(float(index.cell_size))
     keyed = points.withColumn("_cx", G.grid_cell(F.col(x), s)).withColumn("_cy", G.grid_cell(F.col(y), s))
@@ -143,18 +148,24 @@ def zone_join(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y") -
 
     The test is laid out as one small projection per edge (orientation,
     then the edge's vote) and an explode of the zone when the votes say
-    covered. Each step's generated code stays small enough for the JIT
-    compiler, and the orientation is computed once per edge. (A single
-    filter would be pushed into the join condition as one huge expression.)
+    covered; the orientation is computed once per edge. (A single filter
+    would be pushed into the join condition as one huge expression.) Every
+    ``EDGES_PER_STAGE`` edges a new generated-code stage starts (see
+    ``operators.stages``), so every stage stays small enough to be
+    JIT-compiled.
     """
     px, py = F.col(x), F.col(y)
     in_box = G.in_box(px, py, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
     cur = _candidates(points, index, x, y, "inner").where(F.col("interior") | in_box)
     n = index.n_edges
     edge_test = ~F.col("interior")
-    for k in range(n):
-        cur = cur.withColumn(f"_c{k}", F.when(edge_test, edge_orientation(px, py, k)))
-        cur = cur.withColumn(f"_v{k}", F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))))
+    for first in range(0, n, EDGES_PER_STAGE):
+        group = range(first, min(first + EDGES_PER_STAGE, n))
+        cur = stage_break(cur)
+        cur = cur.select("*", *[F.when(edge_test, edge_orientation(px, py, k)).alias(f"_c{k}")
+                                for k in group])
+        cur = cur.select("*", *[F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))).alias(f"_v{k}")
+                                for k in group])
     covered = F.col("interior") | covered_by_votes([F.col(f"_v{k}") for k in range(n)])
     hit_zone = F.when(covered, F.array(F.col("zone"))).otherwise(F.array().cast("array<string>"))
     keep = [c for c in points.columns if c != "zone"]

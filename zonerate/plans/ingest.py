@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonerate.functions.lines import DECODED_COLUMNS, decoded_fields, line_reason
+from zonerate.functions.lines import DECODED_COLUMNS, typed_fields
 from zonerate.operators import rates as R
 from zonerate.operators.points import match_points
 from zonerate.operators.zone_join import zone_join
@@ -87,8 +87,8 @@ def match_files_to_rates(spark: SparkSession, root: str, out_path: str | None =
     """
     lines = ML.object_lines(ML.csv_objects(read_listing(spark, root)))
     staged_path = fresh_dir(spark, "staged-lines")
-    reason = line_reason(F.col("value"))
-    (lines.select("object_key", "line_no", "value", reason.alias("reason"), *decoded_fields(F.col("value")))
+    (ML.classify_lines(lines)
+     .select("object_key", "line_no", "value", "reason", *typed_fields(F.col("_f")))
      .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid"))
      .write.partitionBy("status").parquet(staged_path))
     staged = spark.read.parquet(staged_path)

@@ -12,19 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonerate.functions.lines import (
-    DECODED_COLUMNS, body_lines, decoded_fields, line_reason, line_tick,
+    DECODED_COLUMNS, body_lines, fields_reason, fields_tick, split_fields, typed_fields,
 )
+from zonerate.operators.stages import stage_break
 
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` (null when the line is valid) to a table of lines."""
-    return lines.withColumn("reason", line_reason(F.col(value)))
+    """Add ``reason`` (null when the line is valid) and the split fields
+    ``_f`` to a table of lines.
+
+    The line is split once; the checks and conversions then read the field
+    array in a separately compiled stage.
+    """
+    split = stage_break(lines.withColumn("_f", split_fields(F.col(value))))
+    return split.withColumn("reason", fields_reason(F.col("_f"), F.col(value).isNull()))
 
 
 def decode_lines(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """Valid lines only, as typed match records plus the ``keep`` columns."""
-    return lines.where(line_reason(F.col(value)).isNull()).select(
-        *keep, *decoded_fields(F.col(value)))
+    return classify_lines(lines, value).where(F.col("reason").isNull()).select(
+        *keep, *typed_fields(F.col("_f")))
 
 
 def split_valid_invalid(lines: DataFrame, keep: list[str], value: str = "value"
@@ -35,7 +42,7 @@ def split_valid_invalid(lines: DataFrame, keep: list[str], value: str = "value"
     should write them from a persisted or stored copy of ``lines``.
     """
     classified = classify_lines(lines, value)
-    valid = classified.where(F.col("reason").isNull()).select(*keep, *decoded_fields(F.col(value)))
+    valid = classified.where(F.col("reason").isNull()).select(*keep, *typed_fields(F.col("_f")))
     invalid = classified.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
     return valid, invalid
 
@@ -118,8 +125,8 @@ def file_audit(objects: DataFrame) -> DataFrame:
         "object_key", "last_modified",
         F.explode_outer(body_lines(F.col("body"))).alias("value"),
     )
-    classified = lines.withColumn("reason", line_reason(F.col("value"))).withColumn(
-        "_tick", F.when(F.col("reason").isNull(), line_tick(F.col("value"))))
+    classified = classify_lines(lines).withColumn(
+        "_tick", F.when(F.col("reason").isNull(), fields_tick(F.col("_f"))))
     agg = classified.groupBy("object_key", "last_modified").agg(
         F.count("value").alias("lines"),
         F.count_if(F.col("value").isNotNull() & F.col("reason").isNull()).cast("bigint").alias("valid_lines"),
