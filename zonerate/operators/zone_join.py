@@ -53,25 +53,37 @@ CELLS_PER_EXTENT = 16
 CELL_MARGIN = 1e-9
 
 
-def zone_stats(zones: DataFrame) -> tuple[float, int]:
-    """Grid cell size and the largest edge count, from one small aggregate."""
-    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+def zone_stats(zones: DataFrame) -> tuple[float, int, float]:
+    """Grid cell size, the largest edge count and an upper bound on the
+    number of index rows, all from one small aggregate.
+
+    A zone of box w x h spans at most (w/s + 2)(h/s + 2) cells of size s, so
+    the sum over zones follows from sums of w*h, w + h and the zone count.
+    """
+    w = F.col("max_x") - F.col("min_x")
+    h = F.col("max_y") - F.col("min_y")
+    extent = F.greatest(w, h)
     row = zones.select(
         F.percentile_approx(extent, 0.5).alias("median"),
         F.max(extent).alias("widest"),
         F.max(F.size("edges")).alias("n_edges"),
+        F.sum(w * h).alias("area"), F.sum(w + h).alias("perimeter"), F.count(F.lit(1)).alias("n"),
     ).first()
     median = row["median"] or 0.0
     widest = row["widest"] or 0.0
     size = max(median / CELLS_PER_EXTENT, widest / 64.0)
-    return (float(size) if size > 0 else 1.0), int(row["n_edges"] or 0)
+    size = float(size) if size > 0 else 1.0
+    bound = (row["area"] or 0.0) / size ** 2 + 2 * (row["perimeter"] or 0.0) / size + 4 * row["n"]
+    return size, int(row["n_edges"] or 0), bound
 
 
 def build_zone_index(zones: DataFrame, cell_size: float | None = None,
                      broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> ZoneIndex:
     """Cut zone boxes into grid cells, one index row per (cell, zone)."""
-    size, n_edges = zone_stats(zones)
-    size = cell_size or size
+    size, n_edges, bound = zone_stats(zones)
+    if cell_size:
+        size = cell_size
+        bound = float("inf")
     s = F.lit(float(size))
     cells = zones.select(
         "zone", "edges", "min_x", "max_x", "min_y", "max_y",
@@ -93,9 +105,8 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None,
     cells = cells.where(F.col("_touched") | F.col("_mid_in")).select(
         "_cx", "_cy", "zone", "min_x", "max_x", "min_y", "max_y",
         (~F.col("_touched")).alias("interior"), "edges")
-    rows = cells.count()
     return ZoneIndex(cells=cells, cell_size=size, n_edges=n_edges,
-                     broadcastable=rows <= broadcast_max_rows)
+                     broadcastable=bound <= broadcast_max_rows)
 
 
 def edge_orientation(x: Column, y: Column, k: int) -> Column:
