@@ -138,3 +138,28 @@ def file_audit(objects: DataFrame) -> DataFrame:
         (F.col("lines") - F.col("valid_lines")).alias("invalid_lines"),
         "first_tick", "last_tick",
     )
+
+
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+               starting_offsets: str = "earliest", **options: str) -> DataFrame:
+    """Stream of match lines from a Kafka topic, from the earliest offset by
+    default: (topic_partition, partition_offset, published_at, value)."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load().select(
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("partition_offset"),
+        F.col("timestamp").alias("published_at"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_message_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of topic messages stored as Parquet files in a folder (the
+    offline stand-in for a topic), one file per trigger by default."""
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
