@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 POINT_COLUMNS = ["side", "entity_id", "x", "y", "is_match", "computed_at"]
 
 
-def match_points(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    if pairs.isStreaming:
+SIDES = ("request", "driver")
+
+
+def match_points(pairs: DataFrame, keep: list[str] | None = None,
+                 sides: tuple[str, ...] = SIDES) -> DataFrame:
+    """Request and/or driver points of pair rows (see ``match_points_union``)."""
+    if pairs.isStreaming and tuple(sides) == SIDES:
         return match_points_stacked(pairs, keep)
-    return match_points_union(pairs, keep)
+    return match_points_union(pairs, keep, sides)
 
 
 def match_points_stacked(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -25,7 +30,8 @@ def match_points_stacked(pairs: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
-def match_points_union(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def match_points_union(pairs: DataFrame, keep: list[str] | None = None,
+                       sides: tuple[str, ...] = SIDES) -> DataFrame:
     """Each pair row gives a 'request' point and a 'driver' point.
 
     x is the longitude field and y the latitude field of that side; nothing
@@ -33,17 +39,17 @@ def match_points_union(pairs: DataFrame, keep: list[str] | None = None) -> DataF
 
     The two sides are a union of two projections. Each reads only its own
     side's columns from a columnar source (the flag and tick are shared),
-    and, unlike a ``stack`` generator, a union lets the zone test that
-    usually follows compile into small, separately JIT-compiled methods.
+    and a job that needs one side builds only that branch.
     """
     extra = list(keep or [])
-    sides = []
-    for side in ("request", "driver"):
-        sides.append(pairs.select(
-            F.lit(side).alias("side"),
-            F.col(f"{side}_id").alias("entity_id"),
-            F.col(f"{side}_longitude").alias("x"),
-            F.col(f"{side}_latitude").alias("y"),
-            "is_match", "computed_at", *extra,
-        ))
-    return sides[0].unionByName(sides[1])
+    parts = [pairs.select(
+        F.lit(side).alias("side"),
+        F.col(f"{side}_id").alias("entity_id"),
+        F.col(f"{side}_longitude").alias("x"),
+        F.col(f"{side}_latitude").alias("y"),
+        "is_match", "computed_at", *extra,
+    ) for side in sides]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonerate.operators.points import match_points
+from zonerate.operators.points import SIDES, match_points
 from zonerate.operators.zone_join import ZoneIndex, build_zone_index, covering_zones, zone_join
 from zonerate.sources.tables import read_matchings, read_zone_lines
 from zonerate.sources.zones import load_zones
@@ -30,10 +30,10 @@ def load_zone_context(spark: SparkSession, root: str) -> Zones:
 
 
 def zoned_points(spark: SparkSession, root: str, keep: list[str] | None = None,
-                 zones: Zones | None = None) -> DataFrame:
-    """Request and driver points of the pair log, one row per covering zone."""
+                 zones: Zones | None = None, sides: tuple[str, ...] = SIDES) -> DataFrame:
+    """Request and/or driver points of the pair log, one row per covering zone."""
     z = zones or load_zone_context(spark, root)
-    return zone_join(match_points(read_matchings(spark, root), keep), z.index)
+    return zone_join(match_points(read_matchings(spark, root), keep, sides), z.index)
 
 
 def positions_with_zone_lists(spark: SparkSession, root: str, zones: Zones | None = None) -> DataFrame:

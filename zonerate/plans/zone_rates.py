@@ -51,7 +51,7 @@ def zone_join_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def side_tick_rates(spark: SparkSession, root: str, side: str) -> DataFrame:
-    z = zoned_points(spark, root).where(F.col("side") == side)
+    z = zoned_points(spark, root, sides=(side,))
     return R.zone_rates(z, ["zone", "computed_at"]).select(
         "zone", "computed_at", "n_matched", "n_pairs", "rate")
 
@@ -141,7 +141,7 @@ def hourly_rate_rollup(spark: SparkSession, root: str) -> DataFrame:
 def top_zones_by_request_rate(spark: SparkSession, root: str, k: int = 3,
                               min_pairs: int = 30) -> DataFrame:
     """Per hour, the k zones with the highest request rate on enough pairs."""
-    zoned = zoned_points(spark, root).where(F.col("side") == "request")
+    zoned = zoned_points(spark, root, sides=("request",))
     hourly = R.zone_rates(zoned.withColumn("hour_start", R.period_start("computed_at", 3600)),
                           ["hour_start", "zone"])
     return R.top_zones(hourly, "hour_start", k, min_pairs).select(
