@@ -50,3 +50,14 @@ def test_points_law(spark):
     pts = Z.match_points_job(spark, root)
     assert pts.count() == 2 * n
     assert pts.where("side = 'request'").count() == n
+
+
+def test_reliability_agrees_with_tick_rates(spark):
+    root = table_root("sf0.001")
+    ticks = Z.tick_rates(spark, root).toPandas()
+    rel = Z.zone_rate_reliability(spark, root).toPandas().set_index(["side", "zone"]).sort_index()
+    g = ticks.groupby(["side", "zone"])
+    assert (rel["ticks"] == g.size().sort_index()).all()
+    assert (rel["pairs"] == g["n_pairs"].sum().sort_index()).all()
+    thin = ticks[ticks.n_pairs < 5].groupby(["side", "zone"]).size().reindex(rel.index).fillna(0)
+    assert (rel["thin_ticks"] == thin).all()

@@ -201,3 +201,24 @@ def match_distance_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
         F.avg("distance").alias("mean_distance"),
         F.max("distance").alias("max_distance"),
     )
+
+
+def zone_rate_reliability(spark: SparkSession, root: str, thin_pairs: int = 5) -> DataFrame:
+    """How much data stands behind each zone's tick rates, per side.
+
+    ticks: ticks with at least one point in the zone; thin_ticks: those with
+    fewer than ``thin_pairs`` pairs (their rates swing between 0 and 1);
+    thin_share = thin_ticks / ticks; pairs_p50 and pairs_p90: approximate
+    median and 90th percentile of pairs per tick; pairs: all points.
+    """
+    ticks = R.tick_rates(zoned_points(spark, root))
+    q = F.percentile_approx("n_pairs", [0.5, 0.9], 10000)
+    agg = ticks.groupBy("side", "zone").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(F.col("n_pairs") < thin_pairs).cast("bigint").alias("thin_ticks"),
+        F.sum("n_pairs").cast("bigint").alias("pairs"),
+        q.alias("_q"),
+    )
+    return agg.select(
+        "side", "zone", "ticks", "thin_ticks", (F.col("thin_ticks") / F.col("ticks")).alias("thin_share"),
+        "pairs", F.col("_q")[0].alias("pairs_p50"), F.col("_q")[1].alias("pairs_p90"))

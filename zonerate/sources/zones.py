@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
+from zonerate.operators.stages import stage_break
 
 ZONE_COLUMNS = ["zone", "ring", "edges", "n_vertices", "min_x", "max_x", "min_y", "max_y"]
 
@@ -32,6 +33,8 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         "ring",
         F.when(F.col("_one_ring") & F.col("_positions_ok"), G.wkt_ring(F.col("_ring_text"))),
     )
+    # Later filters on the reason must not be pushed back into the parse.
+    parsed = stage_break(parsed)
     ring = F.col("ring")
     n = F.size(ring)
     closed = (F.get(ring, 0)["x"] == F.get(ring, n - 1)["x"]) & (
