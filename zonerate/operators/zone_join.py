@@ -167,19 +167,23 @@ def zone_join(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y") -
     """
     px, py = F.col(x), F.col(y)
     in_box = G.in_box(px, py, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
-    cur = _candidates(points, index, x, y, "inner").where(F.col("interior") | in_box)
+    keep = [c for c in points.columns if c != "zone"]
+    cur = _candidates(points, index, x, y, "inner").where(F.col("interior") | in_box).select(
+        *keep, "zone", "interior", "edges")
     n = index.n_edges
     edge_test = ~F.col("interior")
+    votes: list[str] = []
     for first in range(0, n, EDGES_PER_STAGE):
         group = range(first, min(first + EDGES_PER_STAGE, n))
         cur = stage_break(cur)
         cur = cur.select("*", *[F.when(edge_test, edge_orientation(px, py, k)).alias(f"_c{k}")
                                 for k in group])
-        cur = cur.select("*", *[F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))).alias(f"_v{k}")
-                                for k in group])
+        votes += [f"_v{k}" for k in group]
+        cur = cur.select(*keep, "zone", "interior", "edges", *votes[:-len(group)],
+                         *[F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))).alias(f"_v{k}")
+                           for k in group])
     covered = F.col("interior") | covered_by_votes([F.col(f"_v{k}") for k in range(n)])
     hit_zone = F.when(covered, F.array(F.col("zone"))).otherwise(F.array().cast("array<string>"))
-    keep = [c for c in points.columns if c != "zone"]
     return cur.select(*keep, F.explode(hit_zone).alias("zone"))
 
 
