@@ -9,7 +9,7 @@ ambiguous and rejected on every line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
@@ -62,12 +62,11 @@ def load_zones(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_zone_lines(lines)
     usable = parsed.where(F.col("reason").isNull())
-    # A name is ambiguous when its usable lines carry more than one ring.
-    shapes = usable.select("zone", "ring").distinct()
-    by_name = Window.partitionBy("zone")
-    shapes = shapes.withColumn("_shapes", F.count("*").over(by_name))
-    zones = shapes.where(F.col("_shapes") == 1).select("zone", "ring")
-    ambiguous = shapes.where(F.col("_shapes") > 1).select("zone").distinct()
+    # A name is ambiguous when its usable lines carry more than one ring;
+    # repeated lines collapse into the set of rings per name (one shuffle).
+    shapes = usable.groupBy("zone").agg(F.collect_set("ring").alias("_rings"))
+    zones = shapes.where(F.size("_rings") == 1).select("zone", F.col("_rings")[0].alias("ring"))
+    ambiguous = shapes.where(F.size("_rings") > 1).select("zone")
 
     bounds = G.ring_bounds(F.col("ring"))
     zones = zones.select(
