@@ -116,3 +116,23 @@ def test_null_coordinates_join_nothing(spark):
     df = spark.createDataFrame([(1, None, 1.0), (2, 1.0, None), (3, 1.0, 1.0)], "id long, x double, y double")
     assert [r.id for r in zone_join(df, index).collect()] == [3]
     assert zone_join(df, index).where(F.col("zone") != "V").count() == 0
+
+
+def test_shuffled_zone_join_equals_broadcast(spark):
+    """Beyond the broadcast bound the index is joined by a shuffle; the rows
+    must be the same."""
+    zones, _ = load_zones(spark.createDataFrame(FOUR_ZONES, "wkt string, zone string"))
+    pts = [(i, 48.6 + (i % 37) * 0.014, 2.0 + (i // 37) * 0.025) for i in range(37 * 37)]
+    pts += [(10_000 + j, x, y) for j, (x, y) in enumerate([A, B, C, D, E, F_, G_, H, I_])]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    wide = zone_join(df, build_zone_index(zones))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        narrow = build_zone_index(zones, broadcast_max_rows=0)
+        assert not narrow.broadcastable
+        shuffled = sorted((r.id, r.zone) for r in zone_join(df, narrow).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert shuffled == sorted((r.id, r.zone) for r in wide.collect())
+    assert len([z for i, z in shuffled if i == 10_002]) == 4      # vertex c touches all four
