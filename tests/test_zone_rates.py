@@ -10,6 +10,9 @@ from zonerate.plans import zone_rates as Z
 from zonerate.plans import zone_rates_sql as S
 
 CASES = [
+    ("load_zone_polygons", S.LOAD_ZONE_POLYGONS_SQL),
+    ("match_points_job", S.MATCH_POINTS_SQL),
+    ("rates_with_geometry", S.RATES_WITH_GEOMETRY_SQL),
     ("zone_join_job", S.ZONE_JOIN_SQL),
     ("request_match_rate", S.REQUEST_MATCH_RATE_SQL),
     ("driver_match_rate", S.DRIVER_MATCH_RATE_SQL),

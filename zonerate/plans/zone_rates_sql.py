@@ -220,3 +220,28 @@ SELECT zone, hour_start, count(*) AS matches, avg(distance) AS mean_distance,
        max(distance) AS max_distance
 FROM d GROUP BY zone, hour_start
 """
+
+LOAD_ZONE_POLYGONS_SQL = "WITH " + ZONED_POINTS_CTE + """
+SELECT zone, CAST(len(ring) - 1 AS INTEGER) AS n_vertices,
+       list_min(list_transform(ring, lambda p: p.x)) AS min_x,
+       list_max(list_transform(ring, lambda p: p.x)) AS max_x,
+       list_min(list_transform(ring, lambda p: p.y)) AS min_y,
+       list_max(list_transform(ring, lambda p: p.y)) AS max_y
+FROM zv
+"""
+
+MATCH_POINTS_SQL = """
+SELECT 'request' AS side, request_id AS entity_id, request_longitude AS x, request_latitude AS y,
+       is_match, computed_at FROM matchings
+UNION ALL
+SELECT 'driver', driver_id, driver_longitude, driver_latitude, is_match, computed_at FROM matchings
+"""
+
+RATES_WITH_GEOMETRY_SQL = "WITH " + ZONED_POINTS_CTE + """,
+r AS (
+  SELECT side, zone, computed_at, count_if(is_match) / count(*) AS rate
+  FROM zoned GROUP BY side, zone, computed_at
+)
+SELECT r.side, r.zone, r.computed_at, r.rate, list_transform(zv.ring, lambda p: [p.x, p.y]) AS ring
+FROM r JOIN zv USING (zone)
+"""
