@@ -7,9 +7,10 @@ spelled out edge by edge with the same arithmetic as the Spark expression,
 so both engines decide every point identically.
 """
 
-# Valid zones and their edges, then every request and driver point with one
-# row per covering zone (boundary included).
-ZONED_POINTS_CTE = r"""
+# Valid zones and their edges, then every request and driver point of
+# ``source`` (a table or a parenthesised query with the pair-log columns)
+# with one row per covering zone (boundary included).
+_ZONED_POINTS = r"""
 zl AS (
   SELECT wkt, zone,
          regexp_matches(wkt, '(?i)^\s*POLYGON\s*\(\s*\(([^()]*)\)\s*\)\s*$') AS one_ring,
@@ -18,9 +19,9 @@ zl AS (
 ),
 zp AS (
   SELECT zone,
-    list_transform(string_split(body, ','), lambda p: {
+    list_transform(string_split(body, ','), lambda p: {{
       'x': TRY_CAST(regexp_extract(p, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s+([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 1) AS DOUBLE),
-      'y': TRY_CAST(regexp_extract(p, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s+([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 2) AS DOUBLE)}) AS ring,
+      'y': TRY_CAST(regexp_extract(p, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s+([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 2) AS DOUBLE)}}) AS ring,
     list_bool_and(list_transform(string_split(body, ','), lambda p: regexp_matches(p,
       '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s+([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$'))) AS ok
   FROM zl
@@ -53,10 +54,10 @@ edges AS (
 pts AS (
   SELECT row_number() OVER () AS pid, * FROM (
     SELECT 'request' AS side, request_id AS entity_id, request_longitude AS x,
-           request_latitude AS y, is_match, computed_at FROM matchings
+           request_latitude AS y, is_match, computed_at FROM {source}
     UNION ALL
     SELECT 'driver', driver_id, driver_longitude, driver_latitude, is_match, computed_at
-    FROM matchings)
+    FROM {source})
 ),
 hits AS (
   SELECT p.pid, e.zone,
@@ -75,6 +76,14 @@ zoned AS (
 )
 """
 
+
+def zoned_points_cte(source: str = "matchings") -> str:
+    """The zoned-points CTE over any source of pair rows."""
+    return _ZONED_POINTS.format(source=source)
+
+
+ZONED_POINTS_CTE = zoned_points_cte()
+
 REQUEST_MATCH_RATE_SQL = "WITH " + ZONED_POINTS_CTE + """
 SELECT zone, computed_at, count_if(is_match) AS n_matched, count(*) AS n_pairs,
        count_if(is_match) / count(*) AS rate
