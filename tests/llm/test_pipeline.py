@@ -23,4 +23,4 @@ def test_stages_take_effect(spark):
     assert len(encoded) == sizes[4] and encoded.intact.all()
     texts = {r.doc_id: r.text for r in table.collect()}
     encoder = bpe.Encoder(bpe.load_vocabulary(bpe.default_vocabulary()))
-    assert all(encoder.decode(ids.tolist()).decode() == texts[i] for i, ids in zip(encoded.doc_id, encoded.ids))
+    assert all(encoder.decode(ids).decode() == texts[i] for i, ids in zip(encoded.doc_id, encoded.ids))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonerate.llm import bpe, language, line_dedup, mixing, simhash
+from zonerate.llm import bpe, language, licenses, line_dedup, mixing, secret_scan, simhash
 from zonerate.sources.tables import read_table
 
 
@@ -47,3 +47,21 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Text of each document without the lines that an earlier line repeats."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names, by phrase and by template."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return docs.select("doc_id", licenses.scan(docs).alias("found")).select("doc_id", "found.*")
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    docs = read_table(spark, root, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))
+
+    def listed(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KINDS]
+    base = F.filter("found", lambda s: s["kind"] != "novel")
+    return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
