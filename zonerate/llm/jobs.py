@@ -6,10 +6,11 @@ and returns one row per document (or page) with a compact result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonerate.llm import bpe, language, licenses, line_dedup, mixing, secret_scan, simhash
+from zonerate.llm import bpe, fingerprints, language, licenses, line_dedup, mixing, quality, secret_scan, simhash, urls
+from zonerate.llm.tables import store
 from zonerate.sources.tables import read_table
 
 
@@ -65,3 +66,66 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
               for kind in secret_scan.KINDS]
     base = F.filter("found", lambda s: s["kind"] != "novel")
     return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of each document and whether it is kept."""
+    judged = quality.judge(read_table(spark, root, "documents").select("doc_id", "text"))
+    return judged.drop("text")
+
+
+def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    The edit replaces the last third of a text by the start of the next one, by
+    descending document id; the last document is followed by the first. Rows
+    equal in id and text count as one document and get the same result.
+    """
+    missing = F.col("doc_id").isNull()
+    # Ascending order of (missing, down, key) is descending order of the id.
+    keys = ["missing", "down", "key"]
+    docs = read_table(spark, root, "documents").select(
+        missing.alias("missing"), F.coalesce(F.bitwise_not("doc_id"), F.lit(0)).alias("down"),
+        F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    sizes = docs.select(*keys, F.length("text").alias("n_chars")).groupBy(*keys).agg(
+        F.first("n_chars").alias("n_chars"), F.count(F.lit(1)).alias("copies"))
+    pairs = store(fingerprints.followers(sizes, keys), "next-documents")
+
+    texts = docs.groupBy(*keys).agg(F.first("text").alias("text"))
+    wanted = pairs.select(*[F.col(f"next_{k}").alias(k) for k in keys], *[F.col(k).alias(f"for_{k}") for k in keys],
+                          F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
+    starts = texts.join(wanted, keys).select(*[F.col(f"for_{k}").alias(k) for k in keys],
+                                             F.substring("text", F.lit(1), F.col("n")).alias("start"), "n")
+    head = F.substring("text", F.lit(1), F.length("text") - F.col("n"))
+    both = texts.join(starts, keys).select(*keys, "text", head.alias("head"), F.concat(head, "start").alias("edited"))
+    # Shingles within the words that both versions share are sampled once. The
+    # last word before the edit may go on differently, so it is not among them.
+    split = both.select(*keys, *[fingerprints.split_words(F.col(c)).alias(c) for c in ("text", "edited")],
+                        F.greatest(F.size(fingerprints.split_words(F.col("head"))) - 1, F.lit(0)).alias("same"))
+    first = F.greatest(F.col("same") - (fingerprints.SHINGLE_WORDS - 1), F.lit(0))
+    parts = split.select(*keys, F.explode(F.array(
+        F.struct(F.lit(0).alias("part"), F.slice("text", F.lit(1), F.when(first > 0, F.col("same")).otherwise(0)).alias("words")),
+        F.struct(F.lit(1).alias("part"), F.slice("text", first + 1, F.size("text") + 1).alias("words")),
+        F.struct(F.lit(2).alias("part"), F.slice("edited", first + 1, F.size("edited") + 1).alias("words")))).alias("p"))
+    parts = parts.select(*keys, "p.*").where("part > 0 or size(words) > 0")
+    sampled = fingerprints.sample(parts, [*keys, "part"])
+    minima = [c for c in sampled.columns if c not in (*keys, "part")]
+
+    def of_parts(*chosen: int) -> Column:
+        return F.array(*[F.hash(F.min(F.when(F.col("part").isin(*chosen), F.col(m)))) for m in minima])
+    sums = both.select(*keys, F.sha2("edited", 256).alias("edited_sha256"))
+    signed = store(sampled.groupBy(*keys).agg(of_parts(0, 1).alias("own"), of_parts(0, 2).alias("changed")).join(sums, keys),
+                   "signatures")
+    following = signed.select(*[F.col(k).alias(f"next_{k}") for k in keys], F.col("own").alias("following"))
+    found = pairs.join(signed, keys).join(following, [f"next_{k}" for k in keys])
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        F.when(~F.col("missing"), F.bitwise_not("down")).alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"),
+        "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on each page's URL, by rule or by its characters."""
+    return urls.judge(read_table(spark, root, "pages").select("page_id", "url")).drop("url")
