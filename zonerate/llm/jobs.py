@@ -62,8 +62,10 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     def listed(found):
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.KINDS]
+
+    def number(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [number(kind) for kind in secret_scan.KINDS]
     base = F.filter("found", lambda s: s["kind"] != "novel")
     return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 

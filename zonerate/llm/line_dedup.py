@@ -20,13 +20,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonerate.llm.quality import spaced
 from zonerate.llm.tables import store, unused
 
 # Shorter lines must be equal to count as repeated.
 MIN_EDIT_WORDS = 8
 # Candidate lines are broadcast up to this many (8 bytes each), joined by shuffle beyond.
 MAX_BROADCAST_LINES = 1_000_000
-_WHITE = r"[\x20\x09-\x0D]+"
+_LINES_AT_ONCE = 1000
 _TRIMMED = " \t\r\x0b\x0c"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,15 +57,17 @@ def within_one_edit(a: str, b: str) -> bool:
 
 def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for line_hash, line in zip(batch["hash"], batch["line"]):
-            hashes, places = variant_hashes(line)
-            yield pd.DataFrame({"hash": line_hash, "variant": hashes, "place": places})
+        for start in range(0, len(batch), _LINES_AT_ONCE):
+            part = batch.iloc[start:start + _LINES_AT_ONCE]
+            made = [variant_hashes(line) for line in part["line"]]
+            yield pd.DataFrame({"hash": np.repeat(part["hash"].to_numpy(), [len(places) for _, places in made]),
+                                "variant": np.concatenate([hashes for hashes, _ in made]),
+                                "place": np.concatenate([places for _, places in made])})
 
 
-def _halves(line: Column, min_words: int) -> Column:
+def _halves(words: Column, min_words: int) -> Column:
     """Hashes of a line's first and last half. Lines of odd length also give
     the next longer halves, which a line of one word more has."""
-    words = F.split(F.trim(line, F.lit(_TRIMMED)), _WHITE)
     n = F.size(words)
     short, long = F.floor(n / 2).cast("int"), F.floor((n + 1) / 2).cast("int")
     halves = [F.xxhash64(F.lit(side), k, F.slice(words, start, k)) for k in (short, long)
@@ -73,10 +76,10 @@ def _halves(line: Column, min_words: int) -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Lines with a word: the document's key, place, text and hash."""
+    """Lines with a word, less white space at the ends: the document's key, place, text and hash."""
     lines = rows.select("id", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    trimmed = F.trim("line", F.lit(_TRIMMED))
-    return lines.where(trimmed != "").withColumn("hash", F.xxhash64(trimmed))
+    lines = lines.select("id", "key", "place", F.trim("line", F.lit(_TRIMMED)).alias("line")).where("line <> ''")
+    return lines.withColumn("hash", F.xxhash64("line"))
 
 
 def _edited(rows: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -87,11 +90,15 @@ def _edited(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     few = candidates.count() <= MAX_BROADCAST_LINES
     found = _lines(rows).join(F.broadcast(candidates) if few else candidates, "hash", "left_semi")
     # Of a repeated line only the first is needed.
-    found = found.join(F.broadcast(firsts.join(candidates, "hash", "left_semi").select("hash", "first")) if few else firsts.select("hash", "first"), "hash")
+    places = firsts.select("hash", "first").join(candidates, "hash", "left_semi")
+    found = found.join(F.broadcast(places) if few else places, "hash")
     texts = store(found.where(F.col("first") == F.struct(F.col("id").isNull().alias("none"), "id", "key", "place"))
                   .dropDuplicates(["hash"]).select("hash", "line", "first"), "line-texts")
     variants = texts.select("hash", "line").mapInPandas(_variants, "hash long, variant long, place int")
-    variants = store(variants.join(texts.select("hash", "first"), "hash"), "line-variants")
+    variants = store(variants, "line-variants")
+    # Most variants are one line's only; what is left is small.
+    shared = variants.groupBy("variant").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    variants = store(variants.join(shared, "variant", "left_semi").join(texts.select("hash", "first"), "hash"), "shared-variants")
 
     # Lines that lack a word at the same place differ by that word; a line
     # equal to another's variant differs by the word left out.
@@ -133,7 +140,8 @@ def dedup_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     docs = docs.select(*kept).withColumn(key, F.xxhash64(text_col))
     rows = docs.select(F.col(id_col).alias("id"), F.col(key).alias("key"), F.col(text_col).alias("text"))
     place = F.struct(F.col("id").isNull().alias("none"), "id", "key", "place")
-    firsts = store(_lines(rows).select("hash", place.alias("first"), _halves(F.col("line"), min_edit_words).alias("halves"))
+    lines = _lines(rows).select("hash", place.alias("first"), F.array_remove(F.split(spaced(F.col("line")), " "), "").alias("words"))
+    firsts = store(lines.select("hash", "first", _halves(F.col("words"), min_edit_words).alias("halves"))
                    .groupBy("hash").agg(F.min("first").alias("first"), F.first("halves").alias("halves")), "lines")
     left = firsts.select("hash", "first").join(_edited(rows, firsts), "hash", "left_anti")
     left = left.groupBy(F.col("first.id").alias("id_"), F.col("first.key").alias("key_")).agg(
