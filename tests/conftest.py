@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables.
+"""Shared fixture: one local Spark session.
 
 TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 table
 folders (and the small 'odd' copy with nulls and repeated rows).
@@ -6,22 +6,10 @@ folders (and the small 'odd' copy with nulls and repeated rows).
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
-TABLES = ["zone_polygons", "matchings", "match_messages", "match_files", "rate_docs",
-          "probe_requests"]
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_root(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,14 +20,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zonerate-test-ckpt-"))
     yield session
     session.stop()
-
-
-def duck(root: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

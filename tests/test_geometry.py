@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -129,10 +132,28 @@ def test_shuffled_zone_join_equals_broadcast(spark):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        narrow = build_zone_index(zones, broadcast_max_rows=0)
+        narrow = build_zone_index(zones, broadcast_max_bytes=0)
         assert not narrow.broadcastable
         shuffled = sorted((r.id, r.zone) for r in zone_join(df, narrow).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert shuffled == sorted((r.id, r.zone) for r in wide.collect())
     assert len([z for i, z in shuffled if i == 10_002]) == 4      # vertex c touches all four
+
+
+@pytest.mark.parametrize("n", [40, 60, 500])
+def test_many_vertices(spark, n):
+    """Zones of any vertex count join exactly, also when only counted."""
+    rng = random.Random(n)
+    ring = []
+    for k in range(n):  # a star, so that rays cross many edges
+        r, turn = (10 if k % 2 else rng.uniform(3, 9)), 2 * math.pi * k / n
+        ring.append((round(r * math.cos(turn), 3), round(r * math.sin(turn), 3)))
+    ring.append(ring[0])
+    zones, _ = load_zones(spark.createDataFrame([(wkt(*ring), "star")], "wkt string, zone string"))
+    points = ring[:-1] + [(rng.uniform(-11, 11), rng.uniform(-11, 11)) for _ in range(1500)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "id long, x double, y double")
+    joined = zone_join(df, build_zone_index(zones))
+    expected = {i for i, (x, y) in enumerate(points) if exact_covers(ring, x, y)}
+    assert {r.id for r in joined.collect()} == expected
+    assert joined.count() == len(expected)

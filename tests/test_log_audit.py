@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import table_root
+from stored import table_root
 from zonerate.plans import log_audit as L
 from zonerate.plans import rate_docs as D
 
@@ -88,3 +88,10 @@ def test_latest_p_rates_and_conflicts(spark):
     sizes = docs.groupby(["side", "polygon_name", "compute_at"]).size()
     assert len(conflicts) == int((sizes >= 2).sum())
     assert (conflicts.replays == conflicts.docs - conflicts.distinct_docs).all()
+
+
+def test_tick_gap_at_the_end_of_the_log(spark, tmp_path):
+    """A gap counts up to the last tick time before the log's end."""
+    for name, ticks, want in (("a", [0, 10, 47], [(20, 40, 3)]), ("b", [0, 10, 30], [(20, 20, 1)]), ("c", [5, 15, 16], [])):
+        spark.createDataFrame([(t,) for t in ticks], "computed_at long").write.parquet(f"{tmp_path}/{name}/matchings.parquet")
+        assert [tuple(r) for r in L.engine_tick_gaps(spark, f"{tmp_path}/{name}").collect()] == want

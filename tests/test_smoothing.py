@@ -7,7 +7,7 @@ import json
 import pandas as pd
 import pytest
 
-from conftest import table_root
+from stored import table_root
 from zonerate.plans import smoothing as S
 from zonerate.sources import probes as P
 
@@ -141,3 +141,19 @@ def test_replies(spark):
     statuses = {r.status for r in replies.select("status").distinct().collect()}
     assert statuses <= {200, 400, 404}
     assert replies.where("(status = 200) != (reply is not null)").count() == 0
+
+
+def test_bodies_must_be_one_json_object(spark):
+    good = ['{"point": {}}', ' {"POINT": {"longitude": 1}, "precision": 3}\n', "{}"]
+    bad = ["{'point': {}}", '{"point": {}} trailing', '{"point": {}} {"point": {}}', '{"point": {}}, {}', '{"point": {}}, "body": {}',
+           '{"point": {}}] x', '[{"point": {}}]', "null", "1", "", None, '{"point": ']
+    rows = [(i, P.REQUEST_ROUTE, b) for i, b in enumerate(good + bad)]
+    got = P.decode_probes(spark.createDataFrame(rows, "probe_id long, route string, body string")).orderBy("probe_id").collect()
+    assert [r.parsed for r in got] == [True] * len(good) + [False] * len(bad)
+    assert [r.has_point for r in got[:3]] == [True, True, False]
+
+
+def test_any_precision_is_allowed(spark):
+    from zonerate.operators.asof import row_budget
+    rows = spark.createDataFrame([(-2**63,), (2**63 - 1,), (-3,), (0,)], "p long")
+    assert [r[0] for r in rows.select(row_budget(rows.p)).collect()] == [0, 2**63 - 1, 3, 0]

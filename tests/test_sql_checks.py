@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck, table_root
+from stored import duck, table_root
 from zonerate.plans import heatmaps, heatmaps_sql, ingest, ingest_sql, log_audit, log_audit_sql
 from zonerate.plans import rate_docs, rate_docs_sql
 

@@ -96,12 +96,13 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
     }
 
 
-def covers(edges: Column, x: Column, y: Column) -> Column:
+def covers(edges: Column, x: Column, y: Column, odd: Column | None = None) -> Column:
     """True when the closed polygon with these edges covers point (x, y).
 
     On an edge (collinear and inside the edge's box) counts as covered;
     otherwise a ray cast towards +x must cross an odd number of edges.
-    Null coordinates give false.
+    ``odd`` tells whether the ray crosses an odd number of edges that are not
+    in ``edges``. Null coordinates give false.
     """
     def step(acc, e):
         lhs = (e["x2"] - e["x1"]) * (y - e["y1"])
@@ -118,7 +119,8 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
         return acc + F.when(on_edge, F.lit(_ON_EDGE)).when(crosses, F.lit(1)).otherwise(F.lit(0))
 
     total = F.aggregate(edges, F.lit(0).cast("bigint"), step)
-    inside = (total >= F.lit(_ON_EDGE)) | (F.pmod(total, F.lit(2)) == 1)
+    others = F.lit(0) if odd is None else odd.cast("int")
+    inside = (total >= F.lit(_ON_EDGE)) | (F.pmod(total + others, F.lit(2)) == 1)
     return F.coalesce(x.isNotNull() & y.isNotNull() & inside, F.lit(False))
 
 

@@ -20,10 +20,11 @@ FIELD_NAMES = [
     "matching_id", "request_id", "request_latitude", "request_longitude",
     "driver_id", "driver_latitude", "driver_longitude", "match", "computed_at",
 ]
+# Patterns end in \z, as $ would let a line break follow.
 COORDINATE_FIELDS = [3, 4, 6, 7]          # 1-based positions of the numbers
-DECIMAL = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
-INTEGER = r"^[+-]?\d+$"
-FLAG = r"(?i)^(true|false)$"
+DECIMAL = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*\z"
+INTEGER = r"^[+-]?\d+\z"
+FLAG = r"(?i)^(true|false)\z"
 
 # Reasons for a rejected line, in the order they are checked.
 REASONS = ["field_count", "bad_number", "bad_flag", "bad_time"]

@@ -87,13 +87,19 @@ def locate(probes: DataFrame, numbered: DataFrame, series: list[str], as_of: str
         "_bucket", "_step_hi", "n_docs", "last_t")
 
 
+def row_budget(p: Column) -> Column:
+    """Most rows that a precision allows: its size, 0 for all. The smallest
+    64-bit number has no positive counterpart and allows all."""
+    return F.when(p == F.lit(-2**63), F.lit(0)).otherwise(F.abs(p))
+
+
 def kept_rows(located: DataFrame, numbered: DataFrame, series: list[str],
               p: str = "p") -> DataFrame:
     """Explode each located probe into the seqs it keeps and fetch them.
 
     Probes with hi = 0 give no rows; callers restore them with a left join.
     """
-    budget = F.abs(F.col(p))
+    budget = row_budget(F.col(p))
     lo = F.when(budget == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.col("hi") - budget + 1))
     exploded = located.where(F.col("hi") > 0).withColumn(
         "seq", F.explode(F.sequence(lo.cast("bigint"), F.col("hi"))))
@@ -110,7 +116,7 @@ def rank_and_fold(rows: DataFrame, key: list[str], order: list[Column], alpha: s
     w = Window.partitionBy(*key).orderBy(*order)
     ranked = rows.withColumn("i", (F.row_number().over(w) - 1).cast("bigint"))
     if p is not None:
-        budget = F.abs(F.col(p))
+        budget = row_budget(F.col(p))
         ranked = ranked.where((budget == 0) | (F.col("i") < budget))
     weighted = ranked.withColumn(
         "weight", F.col(alpha) * F.pow(F.lit(1.0) - F.col(alpha), F.col("i").cast("double")))

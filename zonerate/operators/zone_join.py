@@ -7,9 +7,12 @@ Spark has no spatial join strategy, so the join is made an equi-join:
    edges.
 2. Each point computes its own cell and joins the index rows of that cell
    (broadcast when the index is provably small, shuffled otherwise).
-3. The exact covering test is ordinary arithmetic on edge k of the array
-   for k up to the largest edge count (missing edges are null and vote 0),
-   so it runs inside whole-stage code generation with no lambda calls.
+3. The exact covering test casts a ray towards +x and counts the edges it
+   crosses. Edges that end left of the cell or above or below it are never
+   crossed, and those right of it that span its whole height always are. An
+   index row keeps neither: it holds the number of the latter, odd or even,
+   and only the few edges that need a test. So the work per point, and the
+   plan, don't grow with the number of a zone's vertices.
 
 Cells are finer than the zones (1/16 of the median box extent, never finer
 than 1/64 of the widest box). A cell that no edge of a zone comes near lies
@@ -27,35 +30,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
-from zonerate.operators.stages import stage_break
 
-# Largest zone index (cell, zone rows) shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Largest zone index shipped whole to every task, and the bytes of an index
+# row without its edges and of one edge.
+BROADCAST_MAX_BYTES = 64 << 20
+ROW_BYTES, EDGE_BYTES = 200, 48
 
 
 @dataclass
 class ZoneIndex:
     """Zones keyed by grid cell, plus how to join against them."""
-    cells: DataFrame          # _cx, _cy, zone, box, interior flag, edges
+    cells: DataFrame          # _cx, _cy, zone, box, interior flag, odd flag, edges
     cell_size: float
-    n_edges: int
     broadcastable: bool
 
 
-def _edge(k: int) -> tuple[Column, Column, Column, Column]:
-    e = F.get(F.col("edges"), k)
-    return e["x1"], e["y1"], e["x2"], e["y2"]
-
-
 CELLS_PER_EXTENT = 16
 # Safety margin (relative to the coordinate magnitude) around a cell when
 # deciding that no edge comes near it; far above any rounding in x / size.
 CELL_MARGIN = 1e-9
 
 
-def zone_stats(zones: DataFrame) -> tuple[float, int, float]:
-    """Grid cell size, the largest edge count and an upper bound on the
-    number of index rows, all from one small aggregate.
+def zone_stats(zones: DataFrame) -> tuple[float, float]:
+    """Grid cell size and an upper bound on the number of index rows, from
+    one small aggregate.
 
     A zone of box w x h spans at most (w/s + 2)(h/s + 2) cells of size s, so
     the sum over zones follows from sums of w*h, w + h and the zone count.
@@ -66,7 +64,6 @@ def zone_stats(zones: DataFrame) -> tuple[float, int, float]:
     row = zones.select(
         F.percentile_approx(extent, 0.5).alias("median"),
         F.max(extent).alias("widest"),
-        F.max(F.size("edges")).alias("n_edges"),
         F.sum(w * h).alias("area"), F.sum(w + h).alias("perimeter"), F.count(F.lit(1)).alias("n"),
     ).first()
     median = row["median"] or 0.0
@@ -74,13 +71,13 @@ def zone_stats(zones: DataFrame) -> tuple[float, int, float]:
     size = max(median / CELLS_PER_EXTENT, widest / 64.0)
     size = float(size) if size > 0 else 1.0
     bound = (row["area"] or 0.0) / size ** 2 + 2 * (row["perimeter"] or 0.0) / size + 4 * row["n"]
-    return size, int(row["n_edges"] or 0), bound
+    return size, bound
 
 
 def build_zone_index(zones: DataFrame, cell_size: float | None = None,
-                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> ZoneIndex:
+                     broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> ZoneIndex:
     """Cut zone boxes into grid cells, one index row per (cell, zone)."""
-    size, n_edges, bound = zone_stats(zones)
+    size, bound = zone_stats(zones)
     if cell_size:
         size = cell_size
         bound = float("inf")
@@ -102,42 +99,24 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None,
     cy_mid = (F.col("_cy") + F.lit(0.5)) * s
     cells = cells.withColumn("_touched", touched).withColumn(
         "_mid_in", G.covers(F.col("edges"), cx_mid, cy_mid))
+    def spans(e: Column) -> Column:
+        """Right of the cell and from below it to above it."""
+        return ((F.least(e["x1"], e["x2"]) > bx1) & (F.least(e["y1"], e["y2"]) < by0)
+                & (F.greatest(e["y1"], e["y2"]) > by1))
+
+    def to_test(e: Column) -> Column:
+        return ((F.greatest(e["x1"], e["x2"]) >= bx0) & (F.least(e["y1"], e["y2"]) <= by1)
+                & (F.greatest(e["y1"], e["y2"]) >= by0) & ~spans(e))
     cells = cells.where(F.col("_touched") | F.col("_mid_in")).select(
         "_cx", "_cy", "zone", "min_x", "max_x", "min_y", "max_y",
-        (~F.col("_touched")).alias("interior"), "edges")
-    return ZoneIndex(cells=cells, cell_size=size, n_edges=n_edges,
-                     broadcastable=bound <= broadcast_max_rows)
-
-
-def edge_orientation(x: Column, y: Column, k: int) -> Column:
-    """(x2 - x1)(y - y1) - (y2 - y1)(x - x1) for edge k: zero exactly when
-    the two products are equal, positive when the point is left of the edge."""
-    x1, y1, x2, y2 = _edge(k)
-    return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-
-
-def edge_vote(x: Column, y: Column, k: int, c: Column) -> Column:
-    """2 when the point lies on edge k, 1 when a ray towards +x crosses it, else 0."""
-    x1, y1, x2, y2 = _edge(k)
-    on_edge = ((c == 0)
-               & (x >= F.least(x1, x2)) & (x <= F.greatest(x1, x2))
-               & (y >= F.least(y1, y2)) & (y <= F.greatest(y1, y2)))
-    crosses = ((y1 <= y) & (y < y2) & (c > 0)) | ((y2 <= y) & (y < y1) & (c < 0))
-    return F.when(on_edge, F.lit(2)).when(crosses, F.lit(1)).otherwise(F.lit(0))
-
-
-def covered_by_votes(votes: list[Column]) -> Column:
-    """On any edge, or an odd number of crossings."""
-    on_any = F.lit(False)
-    crossings = F.lit(0)
-    for v in votes:
-        on_any = on_any | (v == 2)
-        crossings = crossings + F.when(v == 1, F.lit(1)).otherwise(F.lit(0))
-    return on_any | (F.pmod(crossings, F.lit(2)) == 1)
-
-
-# Edges tested per generated-code stage (see ``zone_join``).
-EDGES_PER_STAGE = 2
+        (~F.col("_touched")).alias("interior"),
+        (F.size(F.filter("edges", spans)) % 2 == 1).alias("odd"),
+        F.when(F.col("_touched"), F.filter("edges", to_test)).alias("edges"))
+    small = bound * ROW_BYTES <= broadcast_max_bytes
+    if small:
+        n_edges = cells.agg(F.sum(F.size("edges"))).first()[0] or 0
+        small = bound * ROW_BYTES + n_edges * EDGE_BYTES <= broadcast_max_bytes
+    return ZoneIndex(cells=cells, cell_size=size, broadcastable=small)
 
 
 def _candidates(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str) -> DataFrame:
@@ -147,44 +126,17 @@ def _candidates(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str) -
     return keyed.join(cells, ["_cx", "_cy"], how)
 
 
-def _index_columns(index: ZoneIndex) -> list[str]:
-    return ["_cx", "_cy", "min_x", "max_x", "min_y", "max_y", "interior", "edges"]
-
-
 def zone_join(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y") -> DataFrame:
     """One row per (point, covering zone); points in no zone drop out.
 
     A point on a shared border or vertex gives one row per zone; a point
     with a null coordinate joins none.
-
-    The test is laid out as one small projection per edge (orientation,
-    then the edge's vote) and an explode of the zone when the votes say
-    covered; the orientation is computed once per edge. (A single filter
-    would be pushed into the join condition as one huge expression.) Every
-    ``EDGES_PER_STAGE`` edges a new generated-code stage starts (see
-    ``operators.stages``), so every stage stays small enough to be
-    JIT-compiled.
     """
     px, py = F.col(x), F.col(y)
     in_box = G.in_box(px, py, F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
     keep = [c for c in points.columns if c != "zone"]
-    cur = _candidates(points, index, x, y, "inner").where(F.col("interior") | in_box).select(
-        *keep, "zone", "interior", "edges")
-    n = index.n_edges
-    edge_test = ~F.col("interior")
-    votes: list[str] = []
-    for first in range(0, n, EDGES_PER_STAGE):
-        group = range(first, min(first + EDGES_PER_STAGE, n))
-        cur = stage_break(cur)
-        cur = cur.select("*", *[F.when(edge_test, edge_orientation(px, py, k)).alias(f"_c{k}")
-                                for k in group])
-        votes += [f"_v{k}" for k in group]
-        cur = cur.select(*keep, "zone", "interior", "edges", *votes[:-len(group)],
-                         *[F.when(edge_test, edge_vote(px, py, k, F.col(f"_c{k}"))).alias(f"_v{k}")
-                           for k in group])
-    covered = F.col("interior") | covered_by_votes([F.col(f"_v{k}") for k in range(n)])
-    hit_zone = F.when(covered, F.array(F.col("zone"))).otherwise(F.array().cast("array<string>"))
-    return cur.select(*keep, F.explode(hit_zone).alias("zone"))
+    covered = F.when(F.col("interior"), True).when(in_box, G.covers(F.col("edges"), px, py, F.col("odd")))
+    return _candidates(points, index, x, y, "inner").where(covered).select(*keep, "zone")
 
 
 def covering_zones(points: DataFrame, index: ZoneIndex, key: list[str], x: str = "x",

@@ -30,10 +30,17 @@ def load_zone_context(spark: SparkSession, root: str) -> Zones:
 
 
 def zoned_points(spark: SparkSession, root: str, keep: list[str] | None = None,
-                 zones: Zones | None = None, sides: tuple[str, ...] = SIDES) -> DataFrame:
-    """Request and/or driver points of the pair log, one row per covering zone."""
+                 zones: Zones | None = None, sides: tuple[str, ...] = SIDES,
+                 ticks: tuple[int, int] | None = None) -> DataFrame:
+    """Request and/or driver points of the pair log, one row per covering zone.
+
+    ``ticks`` (start, end) reads only pairs from start up to before end.
+    """
     z = zones or load_zone_context(spark, root)
-    return zone_join(match_points(read_matchings(spark, root), keep, sides), z.index)
+    pairs = read_matchings(spark, root)
+    if ticks:
+        pairs = pairs.where((F.col("computed_at") >= ticks[0]) & (F.col("computed_at") < ticks[1]))
+    return zone_join(match_points(pairs, keep, sides), z.index)
 
 
 def positions_with_zone_lists(spark: SparkSession, root: str, zones: Zones | None = None) -> DataFrame:

@@ -147,10 +147,13 @@ def engine_tick_gaps(spark: SparkSession, root: str, tick_seconds: int = 10,
     non-empty bucket from a small per-bucket summary.
     """
     m = read_matchings(spark, root).select("computed_at")
-    t0 = m.agg(F.min("computed_at")).first()[0]
+    t0, last = m.agg(F.min("computed_at"), F.max("computed_at")).first()
     if t0 is None:
         return spark.createDataFrame([], "gap_start bigint, gap_end bigint, missing_ticks bigint")
     on_grid = m.where(F.pmod(F.col("computed_at") - F.lit(t0), F.lit(tick_seconds)) == 0).distinct()
+    # The first tick after the log's end closes a gap that reaches up to it.
+    end = t0 + ((last - t0) // tick_seconds + 1) * tick_seconds
+    on_grid = on_grid.unionByName(spark.range(1).select(F.lit(end).cast("bigint").alias("computed_at")))
     on_grid = on_grid.withColumn("bucket", F.floor(F.col("computed_at") / bucket_seconds))
     in_bucket = Window.partitionBy("bucket").orderBy("computed_at")
     with_prev = on_grid.withColumn("prev", F.lag("computed_at").over(in_bucket))

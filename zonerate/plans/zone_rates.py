@@ -128,8 +128,7 @@ def rate_5min(spark: SparkSession, root: str) -> DataFrame:
 def night_rate_series(spark: SparkSession, root: str, start: int = 1773435600,
                       end: int = 1773464400) -> DataFrame:
     """Request and driver 5-minute rates side by side over [start, end)."""
-    zoned = zoned_points(spark, root).where(
-        (F.col("computed_at") >= start) & (F.col("computed_at") < end))
+    zoned = zoned_points(spark, root, ticks=(start, end))
     return R.side_by_side(R.period_rates(zoned, 300))
 
 
