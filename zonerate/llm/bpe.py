@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonerate.llm.tables import chunks
+from zonerate.llm.tables import chunks, text_udf
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same split for texts of ASCII and Latin letters only, which most are; it
@@ -33,7 +33,7 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _LATIN_PATTERN = rf"""'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"""
 _OTHER_CHARACTER = rf"[^\t-\r -~{_LATIN}]"
 # Encoded pieces that a worker remembers.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 _NO_PAIR = np.int64(2**62)
 _WIDE = 64
 # Trees kept side by side, few enough to stay in a core's cache.
@@ -210,7 +210,7 @@ def encode(text: Column, vocabulary_path: str, pattern: str = SPLIT_PATTERN) ->
     ``vocabulary_path`` names a rank file that every executor can open.
     Strings that look like special tokens are ordinary text.
     """
-    @F.pandas_udf("array<int>")
+    @text_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         encoder = _encoder(vocabulary_path, pattern)
         return pd.Series([np.array(x, np.int32) for run in chunks([t or "" for t in texts]) for x in encoder.encode(run)],
@@ -220,7 +220,7 @@ def encode(text: Column, vocabulary_path: str, pattern: str = SPLIT_PATTERN) ->
 
 def decode(ids: Column, vocabulary_path: str) -> Column:
     """Bytes of a text from its token ids; none for null."""
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def text_bytes(rows: pd.Series) -> pd.Series:
         encoder = _encoder(vocabulary_path, SPLIT_PATTERN)
         return pd.Series([encoder.decode(() if r is None else r.tolist()) for r in rows], dtype=object)
@@ -231,7 +231,7 @@ def digest(text: Column, vocabulary_path: str, pattern: str = SPLIT_PATTERN) ->
     """Encode, decode and sum up a text without keeping its ids: a struct of
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one space) and
     ``decoded_sha256`` (of the bytes that the ids decode to)."""
-    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    @text_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def sums(texts: pd.Series) -> pd.DataFrame:
         encoder = _encoder(vocabulary_path, pattern)
         decimal = _decimals(len(encoder.vocabulary.bytes))

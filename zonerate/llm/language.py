@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonerate.llm.tables import chunks, store
+from zonerate.llm.tables import bound_batches, chunks, store, text_udf
 
 ORDER = 4
 # Bounds of the model: texts learned from and runs kept, per language.
@@ -232,6 +232,7 @@ def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS, kept_runs: int = KEPT_
     At most ``texts`` texts and the ``kept_runs`` most frequent runs of each
     language are used. Without any labelled text no language is known.
     """
+    bound_batches()
     rows = store(sample(labelled, texts), "language-sample")
     held = F.col("draw") % 10 < _CALIBRATION_TENTHS
     schema = "lang string, run string, n long"
@@ -263,7 +264,7 @@ def identify(text, models: Models):
     text without letters), ``score`` (its share of all models' likelihood per
     character, 0 to 1) and ``accepted`` (false for ``und`` and for text that
     the best model explains worse than it does prose)."""
-    @F.pandas_udf("struct<lang:string,score:double,accepted:boolean>")
+    @text_udf("struct<lang:string,score:double,accepted:boolean>")
     def best(texts: pd.Series) -> pd.DataFrame:
         out = []
         for part in chunks([t or "" for t in texts]):

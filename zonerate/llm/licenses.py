@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonerate.llm.tables import bound_batches, text_udf
+
 # Phrases that name a licence wherever their words follow each other.
 PHRASES = {
     "under the mit license": "mit",
@@ -115,6 +117,7 @@ def _documents_with(docs: DataFrame, text_col: str, words: set[bytes]) -> dict[b
                 for word in words.intersection(fold(text or "")):
                     found[word] += 1
             yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+    bound_batches()
     counts = docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return {bytes(r.word): r.n for r in counts.collect()}
 
@@ -136,7 +139,7 @@ def scan(docs: DataFrame, text_col: str = "text", templates: list[tuple[str, str
     index = Templates(templates, _documents_with(docs, text_col, vocabulary), containment)
     fields = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
-    @F.pandas_udf("struct<n_words:long,n_base:long,first_word:long,last_word:long,"
+    @text_udf("struct<n_words:long,n_base:long,first_word:long,last_word:long,"
                   "base_labels:string,labels:string,score:double>")
     def found(texts: pd.Series) -> pd.DataFrame:
         rows = pd.DataFrame([scan_text(t, index, phrases) for t in texts], columns=fields)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonerate.llm.quality import spaced
-from zonerate.llm.tables import store, unused
+from zonerate.llm.tables import bound_batches, store, text_udf, unused
 
 # Shorter lines must be equal to count as repeated.
 MIN_EDIT_WORDS = 8
@@ -84,6 +84,7 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 def _edited(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of lines of which an earlier line is one edit away."""
+    bound_batches()
     halves = firsts.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     candidates = store(halves.join(shared, "half", "left_semi").select("hash").distinct(), "line-candidates")
@@ -112,7 +113,7 @@ def _edited(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     other = variants.join(kinds, "variant").select("hash", "first", F.when(F.col("place") < 0, F.col("less")).otherwise(F.col("whole")).alias("low"))
     pairs = same.unionByName(other).where(F.col("low.first") < F.col("first")).select("hash", F.col("low.hash").alias("other")).distinct()
 
-    @F.pandas_udf("boolean")
+    @text_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within_one_edit(x, y) for x, y in zip(a, b)], dtype=bool)
 

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonerate.llm.tables import text_udf
+
 KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -84,7 +86,7 @@ def scan(text: Column, threshold: float = NOVELTY) -> Column:
     Kinds are matched separately and may overlap; a ``novel`` string overlaps
     none of the others.
     """
-    @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
+    @text_udf("array<struct<kind:string,start:int,end:int>>")
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t, threshold)] for t in texts], dtype=object)
     return found(text)

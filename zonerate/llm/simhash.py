@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonerate.llm.components import connect
-from zonerate.llm.tables import store, unused
+from zonerate.llm.tables import store, text_udf, unused
 
 MAX_BITS = 2
 HASH_SEED = 42
@@ -63,7 +63,7 @@ def text_simhash(text: str | None, words: int = 3) -> int:
 
 def simhash(text, words: int = 3):
     """Column of SimHashes, as signed 64-bit numbers."""
-    @F.pandas_udf("long")
+    @text_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([text_simhash(t, words) for t in texts], np.uint64).view(np.int64))
     return of_texts(text)

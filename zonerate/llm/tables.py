@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonerate.session import fresh_dir
 
 # Characters of text that a task works on at once.
 CHUNK_CHARS = 1_000_000
+# Texts reach Python workers in batches of about so many bytes, unless the
+# session sets another bound.
+_BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +27,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches() -> None:
+    """Keep a worker's memory independent of the texts' lengths."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None and spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def text_udf(returns: str):
+    """Decorator for a pandas function on texts, called with bounded batches."""
+    bound_batches()
+    return lambda function: F.pandas_udf(function, returns)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
