@@ -33,7 +33,7 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _LATIN_PATTERN = rf"""'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"""
 _OTHER_CHARACTER = rf"[^\t-\r -~{_LATIN}]"
 # Encoded pieces that a worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 _NO_PAIR = np.int64(2**62)
 _WIDE = 64
 # Trees kept side by side, few enough to stay in a core's cache.
