@@ -2,8 +2,8 @@
 
 Spark fuses consecutive row-wise operators into one generated Java method
 per stage. A JVM does not JIT-compile methods longer than 8000 bytes of
-bytecode, so a stage holding a long chain of expressions (every edge of a
-polygon test, every field check of a text record) is left interpreted and
+bytecode, so a stage holding a long chain of expressions (every field
+check of a text record) is left interpreted and
 runs several times slower. ``stage_break`` passes rows through a
 ``stack(1, ...)`` generator, which has no code generation, so the operators
 above it start a new, separately compiled stage. Filters on columns it

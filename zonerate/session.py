@@ -21,8 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # The exact point-in-polygon test compiles to one large generated method
-    # per stage; let the JIT compile it instead of interpreting it.
+    # Long row-wise checks compile to one large generated method per stage;
+    # let the JIT compile it instead of interpreting it.
     "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
