@@ -6,13 +6,13 @@ Question: for each probe (a series key, a time ``as_of``, a row budget
 grows with probes x history, so the lookup is built from equi-joins:
 
 1. Number each series' documents ``seq = 1..n`` in ascending order, the
-   reverse of "newest first" (window per series; series are stored
-   aggregates, not raw rows).
-2. Steps: for each distinct time t of a series, ``hi(t)`` = the largest seq
-   at t, valid until the series' next time. The probe's newest usable row is
-   ``hi`` of the step containing ``as_of``. Steps are keyed by time bucket
-   so the probe finds its step with an equi-join on (series, bucket) and a
-   range filter inside the bucket.
+   reverse of "newest first". Numbering runs inside time buckets; a running
+   total over each series' buckets gives the start number of each. So a long
+   series is spread over many tasks.
+2. One row per series and bucket holds the distinct times in it (no more than
+   the bucket has seconds) with ``hi``, the largest seq at that time. A probe
+   finds its bucket by an equi-join; its newest usable row is the ``hi`` of
+   the last time up to ``as_of``, or else the end of the bucket before.
 3. The kept rows are ``seq`` in ``[max(1, hi - |p| + 1), hi]``: exploded per
    probe and joined to the documents on (series, seq).
 
@@ -30,32 +30,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STEP_BUCKET_SECONDS = 300
+BUCKET_SECONDS = 300
 
 
-def number_series(docs: DataFrame, series: list[str], order_asc: list[Column]) -> DataFrame:
-    """Add ``seq`` (1-based) per series in the given ascending order."""
-    w = Window.partitionBy(*series).orderBy(*order_asc)
-    return docs.withColumn("seq", F.row_number().over(w).cast("bigint"))
+def number_series(docs: DataFrame, series: list[str], order_asc: list[Column],
+                  time: str = "compute_at", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``seq`` (1-based) per series in the given ascending order, which
+    must start with ``time``."""
+    keyed = docs.withColumn("_bucket", F.floor(F.col(time) / bucket_seconds))
+    bucket = [*series, "_bucket"]
+    earlier = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).select(
+        *bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order_asc))
+    return keyed.withColumn("_i", inside).join(starts, bucket).select(
+        *docs.columns, (F.col("_start") + F.col("_i")).cast("bigint").alias("seq"))
 
 
-def step_table(numbered: DataFrame, series: list[str], time: str = "compute_at",
-               bucket_seconds: int = STEP_BUCKET_SECONDS) -> DataFrame:
-    """Per series and distinct time t: hi (largest seq at t) and the next time.
+def bucket_table(numbered: DataFrame, series: list[str], time: str = "compute_at",
+                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per series and time bucket: ``before`` (largest seq of earlier buckets)
+    and ``steps``, the times in the bucket with the largest seq at each.
 
-    Each step is repeated for every time bucket it spans, so a probe finds
-    its step by (series, bucket). The last step of a series is open-ended and
-    is handled by ``locate`` through the series summary instead.
+    Buckets without documents, up to the series' next one, get a row without
+    steps. After a series' last bucket there are none.
     """
-    steps = numbered.groupBy(*series, F.col(time).alias("t")).agg(F.max("seq").alias("hi"))
-    w = Window.partitionBy(*series).orderBy("t")
-    steps = steps.withColumn("next_t", F.lead("t").over(w))
-    b = F.lit(bucket_seconds)
-    closed = steps.where(F.col("next_t").isNotNull())
-    return closed.select(
-        *series, "t", "hi", "next_t",
-        F.explode(F.sequence(F.floor(F.col("t") / b), F.floor((F.col("next_t") - 1) / b))).alias("bucket"),
-    )
+    times = numbered.groupBy(*series, F.col(time).alias("t")).agg(
+        F.max("seq").alias("hi"), (F.min("seq") - 1).alias("before"))
+    filled = times.groupBy(*series, F.floor(F.col("t") / bucket_seconds).alias("_first")).agg(
+        F.collect_list(F.struct("t", "hi")).alias("steps"),
+        F.min("before").alias("before"), F.max("hi").alias("_hi"))
+    after = F.lead("_first").over(Window.partitionBy(*series).orderBy("_first"))
+    spans = filled.withColumn("_last", F.coalesce(after - 1, F.col("_first")))
+    own = F.col("_bucket") == F.col("_first")
+    return spans.withColumn("_bucket", F.explode(F.sequence("_first", "_last"))).select(
+        *series, "_bucket", F.when(own, F.col("before")).otherwise(F.col("_hi")).alias("before"),
+        F.when(own, F.col("steps")).alias("steps"))
 
 
 def series_summary(numbered: DataFrame, series: list[str], time: str = "compute_at") -> DataFrame:
@@ -65,26 +75,16 @@ def series_summary(numbered: DataFrame, series: list[str], time: str = "compute_
 
 
 def locate(probes: DataFrame, numbered: DataFrame, series: list[str], as_of: str = "as_of",
-           time: str = "compute_at", bucket_seconds: int = STEP_BUCKET_SECONDS) -> DataFrame:
+           time: str = "compute_at", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``hi``: how many documents of the probe's series are at or before
     ``as_of`` (0 when none). Probes must carry the series columns."""
-    steps = step_table(numbered, series, time, bucket_seconds)
-    summary = series_summary(numbered, series, time)
-    b = F.lit(bucket_seconds)
-    keyed = probes.withColumn("_bucket", F.floor(F.col(as_of) / b))
-    inner = keyed.alias("p").join(
-        steps.alias("s"),
-        [F.col(f"p.{k}") == F.col(f"s.{k}") for k in series]
-        + [F.col("p._bucket") == F.col("s.bucket"),
-           F.col("s.t") <= F.col(f"p.{as_of}"), F.col(f"p.{as_of}") < F.col("s.next_t")],
-        "left",
-    ).select("p.*", F.col("s.hi").alias("_step_hi"))
-    with_summary = inner.join(summary, series, "left")
-    hi = (F.when(F.col("last_t").isNull(), F.lit(0))
-          .when(F.col(as_of) >= F.col("last_t"), F.col("n_docs"))
-          .otherwise(F.coalesce(F.col("_step_hi"), F.lit(0))))
-    return with_summary.withColumn("hi", hi.cast("bigint")).drop(
-        "_bucket", "_step_hi", "n_docs", "last_t")
+    keyed = probes.withColumn("_bucket", F.floor(F.col(as_of) / bucket_seconds))
+    found = keyed.join(bucket_table(numbered, series, time, bucket_seconds), [*series, "_bucket"], "left")
+    found = found.join(series_summary(numbered, series, time), series, "left")
+    usable = F.filter("steps", lambda s: s["t"] <= F.col(as_of))
+    hi = (F.when(F.col(as_of) >= F.col("last_t"), F.col("n_docs"))
+          .otherwise(F.coalesce(F.array_max(F.transform(usable, lambda s: s["hi"])), F.col("before"), F.lit(0))))
+    return found.select(*probes.columns, hi.cast("bigint").alias("hi"))
 
 
 def row_budget(p: Column) -> Column:

@@ -202,6 +202,21 @@ def match_distance_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def zone_to_zone_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs tried, matches and match rate per driver zone and request zone.
+
+    Both lookups run before the only shuffle, which moves partial counts.
+    """
+    index = load_zone_context(spark, root).index
+    pairs = read_matchings(spark, root).select(
+        "driver_longitude", "driver_latitude", "request_longitude", "request_latitude", "is_match")
+    served = zone_join(pairs, index, "driver_longitude", "driver_latitude").withColumnRenamed(
+        "zone", "driver_zone")
+    zoned = zone_join(served, index, "request_longitude", "request_latitude").withColumnRenamed(
+        "zone", "request_zone")
+    return R.zone_rates(zoned, ["driver_zone", "request_zone"])
+
+
 def zone_rate_reliability(spark: SparkSession, root: str, thin_pairs: int = 5) -> DataFrame:
     """How much data stands behind each zone's tick rates, per side.
 

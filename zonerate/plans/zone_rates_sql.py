@@ -254,3 +254,15 @@ r AS (
 SELECT r.side, r.zone, r.computed_at, r.rate, list_transform(zv.ring, lambda p: [p.x, p.y]) AS ring
 FROM r JOIN zv USING (zone)
 """
+
+# Both ids are the row's number, so that a pair's two points find each other.
+ZONE_TO_ZONE_MATCHES_SQL = """WITH numbered AS MATERIALIZED (
+  SELECT * REPLACE (n AS request_id, n AS driver_id)
+  FROM (SELECT *, row_number() OVER () AS n FROM matchings)
+),
+""" + zoned_points_cte("numbered") + """
+SELECT d.zone AS driver_zone, r.zone AS request_zone, count_if(d.is_match) AS n_matched,
+       count(*) AS n_pairs, count_if(d.is_match) / count(*) AS rate
+FROM zoned d JOIN zoned r ON d.entity_id = r.entity_id AND d.side = 'driver' AND r.side = 'request'
+GROUP BY d.zone, r.zone
+"""
