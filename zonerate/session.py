@@ -7,7 +7,6 @@ folder the cluster names in ``spark.checkpoint.dir``. Only when that is unset
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,12 +61,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and stream checkpoints.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, a private folder is created and registered as the
-    checkpoint folder, which is only meant for single-machine runs.
+    neither is set, a single-machine session gets a private folder, registered
+    as the checkpoint folder; on a cluster its executors wouldn't share it.
     """
     root = checkpoint_root(spark)
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="zonerate-work-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
@@ -77,12 +78,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder path under the work root (not yet created)."""
     root = work_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if path.startswith("/") else path
