@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonerate.session import fresh_dir
 
 # Characters of text that a task works on at once.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 # Texts reach Python workers in batches of about so many bytes, unless the
 # session sets another bound.
 _BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
