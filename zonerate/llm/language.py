@@ -46,14 +46,15 @@ def characters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all texts in a row, and the text that each belongs to.
 
     Letters are lower-cased and all else turns to single spaces. Before each
-    text stand ORDER - 1 edge codes, so no run reaches into another text.
+    text stand ORDER - 1 edge codes, so no run reaches into another text. One
+    more at the end gives even a single empty text a whole run.
     """
     if not _letters:
         _letters.append(_letter_table())
     edge = "\0" * (ORDER - 1)
     lowered = [t.lower().replace("\0", " ") for t in texts]
-    raw = np.frombuffer((edge + edge.join(lowered)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(t) + ORDER - 1 for t in lowered])
+    raw = np.frombuffer((edge + edge.join(lowered) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.append(np.repeat(np.arange(len(texts)), [len(t) + ORDER - 1 for t in lowered]), len(texts) - 1)
     codes = np.where(raw == _EDGE, _EDGE, _letters[0].take(raw))
     space = codes == _SPACE
     keep = ~(space & np.roll(space, 1))
