@@ -129,10 +129,12 @@ class Models:
         return -total / np.maximum(length, 1)[:, None], np.where(letters > 0, length, 0)
 
     def limit(self, language: str, length: int) -> float:
-        """Most nats per character that a text of this length may need."""
+        """Most nats per character that a text of this length may need; beyond the
+        longest calibration text, as many as that one's length."""
         if length < _JUDGED_CHARACTERS:
             return np.inf
-        return max((most for longest, most in self.limits.get(language, ()) if longest >= length), default=np.inf)
+        limits = self.limits.get(language, [(0, np.inf)])
+        return max((most for longest, most in limits if longest >= length), default=max(limits)[1])
 
 
 def _window_hash(codes: np.ndarray, length: int) -> np.ndarray:
