@@ -49,6 +49,15 @@ def test_sources_reach_their_targets(spark):
     assert sorted((r.doc_id, r.copies) for r in got) == sorted((r.doc_id, r.copies) for r in again)
 
 
+def test_a_long_document_does_not_end_the_draw(spark):
+    rows = [(1000 * s + i, "w " * (1500 if i == 0 else 10), None, f"s{s:02d}") for s in range(30) for i in range(201)]
+    by_source = mixed(docs_frame(spark, rows)).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    got = by_source.collect()
+    assert {r.target for r in got} == {1750, 3500, 5250}
+    assert all(abs(r.taken - r.target) <= 10 for r in got)
+
+
 def test_longer_odds_are_drawn_less(spark):
     rows = [(i, "w " * 10, None, "ab"[i >= 3000]) for i in range(6000)]
     docs = docs_frame(spark, rows)

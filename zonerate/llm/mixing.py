@@ -3,7 +3,7 @@
 Each source gets a target number of words. It is met with whole copies of all
 its documents first; the rest is drawn by Pareto order sampling: a document's
 random odds, divided by its odds of inclusion, give its rank, and documents
-are taken by rank until their words reach the rest.
+are taken by rank, each if it still fits into the rest.
 """
 
 from __future__ import annotations
@@ -52,6 +52,38 @@ def _uniform(*cols: Column) -> Column:
     return (F.pmod(F.xxhash64(*cols), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
+def _take(drawn: DataFrame) -> DataFrame:
+    """Documents taken by rank, each if its words fit into what its source has left.
+
+    ``drawn`` has each document's ``rank``, the ``step`` of its rank and its
+    source's ``room`` in words. A round takes documents by rank up to the first
+    that doesn't fit. It and all others larger than the room now left are out,
+    and the next round goes on among the rest, until nothing more fits.
+    """
+    taken = None
+    while True:
+        drawn = drawn.where("size <= room")
+        earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        steps = drawn.groupBy("source", "step").agg(F.sum("size").alias("in_step")).select(
+            F.col("source").alias("source_"), F.col("step").alias("step_"),
+            F.coalesce(F.sum("in_step").over(earlier), F.lit(0)).alias("before"))
+        within = Window.partitionBy("source", "step").orderBy("rank", "id", "key").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        reached = drawn.withColumn("reached", F.sum("size").over(within)).join(
+            steps, F.col("source").eqNullSafe(F.col("source_")) & (F.col("step") == F.col("step_")))
+        tried = store(reached.select("source", "size", "rank", "step", "id", "key", "room",
+                                     (F.col("before") + F.col("reached") <= F.col("room")).alias("fits")), "mix-round")
+        fitting = tried.where("fits").select("source", "size", "key")
+        taken = fitting if taken is None else taken.unionByName(fitting)
+        rooms = store(tried.groupBy(F.col("source").alias("source_")).agg(
+            (F.first("room") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))).alias("room"),
+            F.min(F.when(~F.col("fits"), F.col("size"))).alias("least")).where("least <= room").drop("least"), "mix-rooms")
+        if rooms.isEmpty():
+            return taken
+        drawn = tried.where("not fits").drop("fits", "room").join(
+            rooms, F.col("source").eqNullSafe(F.col("source_"))).drop("source_")
+
+
 def mix(docs: DataFrame, size: Column, weigh=cyclic_weights, id_col: str = "doc_id", source_col: str = "source",
         share: float = 1.0, max_copies: int = MAX_COPIES, preference: Column | None = None, seed: int = 0,
         keep: list[str] | None = None) -> DataFrame:
@@ -91,22 +123,15 @@ def mix(docs: DataFrame, size: Column, weigh=cyclic_weights, id_col: str = "doc_
     same = plain["source"].eqNullSafe(sources["source"])
     drawn = (plain.join(sources, same).where("rest > 0 and size > 0").drop(sources["source"])
              .withColumn("rank", rank).withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
-    steps = drawn.groupBy("source", "step").agg(F.sum("size").alias("in_step"))
-    earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.select(F.col("source").alias("source_"), F.col("step").alias("step_"),
-                         F.coalesce(F.sum("in_step").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("source", "step").orderBy("rank", "id", "key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    drawn = drawn.withColumn("reached", F.sum("size").over(within)).join(
-        steps, F.col("source").eqNullSafe(F.col("source_")) & (F.col("step") == F.col("step_")))
-    drawn = store(drawn.select("source", "size", "rank", "id", "key", "rest",
-                               (F.col("before") + F.col("reached") <= F.col("rest")).alias("taken")), "mix-drawn")
-    gaps = drawn.groupBy(F.col("source").alias("source_")).agg(
-        (F.first("rest") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
+    drawn = store(drawn.select("source", "size", "rank", "step", "id", "key", F.col("rest").alias("room")), "mix-drawn")
+    taken = _take(drawn)
+    used = taken.groupBy(F.col("source").alias("source_")).agg(F.sum("size").alias("used"))
+    gaps = sources.join(used, F.col("source").eqNullSafe(F.col("source_")), "left").select(
+        F.col("source").alias("source_"), (F.col("rest") - F.coalesce("used", F.lit(0))).alias("gap"))
     miss = F.abs(F.col("gap") - F.col("size"))
-    last = (drawn.where("not taken").join(gaps, F.col("source").eqNullSafe(F.col("source_"))).where(miss < F.col("gap"))
+    last = (drawn.join(taken.select("key"), "key", "left_anti").join(gaps, F.col("source").eqNullSafe(F.col("source_"))).where(miss < F.col("gap"))
             .groupBy("source").agg(F.min(F.struct(miss, "rank", "id", "key")).alias("last")).select("last.key"))
-    extra = drawn.where("taken").select("key").unionByName(last).select(F.col("key").alias("extra_"))
+    extra = taken.select("key").unionByName(last).select(F.col("key").alias("extra_"))
 
     names = sources.select(F.col("source").alias("source_"), F.col("words").alias("source_size"), "target", "whole")
     return (rows.join(names, F.col(src).eqNullSafe(F.col("source_")))
