@@ -30,6 +30,23 @@ def test_model_blocks_unlisted_variants(spark):
     made += [(f"http://{rng.choice(bad)}-{rng.choice(bad)}{rng.randrange(9)}.example.com/en/{i}", True) for i in range(300)]
     made += [(f"http://best-{w}{i}.example.com/en/1", True) for i in range(5) for w in ("casin0", "pokerr", "pillls")]
     pages = spark.createDataFrame(made * 2, "url string, bad boolean")
-    got = urls.judge(pages).groupBy("bad").agg(F.avg((F.col("verdict") == "block").cast("int")).alias("blocked"), F.count("*").alias("n"))
-    blocked = {r.bad: r.blocked for r in got.collect()}
+    judged = urls.judge(pages).withColumn("blocked", (F.col("verdict") == "block").cast("int"))
+    blocked = {r.bad: r.blocked for r in judged.groupBy("bad").agg(F.avg("blocked").alias("blocked")).collect()}
     assert blocked[False] < 0.01 and blocked[True] > 0.95
+    assert judged.where("host LIKE 'best-%'").agg(F.avg("blocked")).first()[0] > 0.95
+
+
+def test_model_blocks_a_frequent_unlisted_host(spark):
+    rng = random.Random(6)
+    plain = ["garden", "river", "school", "museum", "forest", "history", "science", "music"]
+    bad = ["casino", "poker", "pills"]
+
+    def page():
+        return "".join(rng.choices("aeioulmnrst", k=6))
+    made = [(f"http://{rng.choice(plain)}{rng.choice(plain)}.example.{end}/{page()}", "good")
+            for end in ("org/fr", "org/en", "com/en") for _ in range(700)]
+    made += [(f"http://{rng.choice(bad)}-{rng.choice(bad)}{rng.choice(plain)}.example.com/en/{page()}", "listed") for _ in range(300)]
+    made += [(f"http://casin0-pokerr-pillls.example.com/en/{page()}", "unlisted") for _ in range(600)]
+    got = urls.judge(spark.createDataFrame(made, "url string, kind string"))
+    blocked = {r.kind: r.blocked for r in got.groupBy("kind").agg(F.avg((F.col("verdict") == "block").cast("int")).alias("blocked")).collect()}
+    assert blocked["unlisted"] > 0.95 and blocked["listed"] > 0.95 and blocked["good"] < 0.01

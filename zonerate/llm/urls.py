@@ -6,7 +6,11 @@ a URL is blocked if, per character, the model of rejected ones explains it
 better than that of accepted ones by more than a calibrated margin.
 
 The models have the last one to four characters as context, mixed by how many
-different characters follow each context. Characters are folded to 32 symbols,
+different characters follow each context. Each host counts once per run of
+characters, so one with many pages doesn't shape a model. Hosts are dealt into
+two halves, and the model of accepted URLs that judges one half is learned from
+the other: no host vouches for itself. The margin comes from URLs that rules
+allow, which neither of their models has seen. Characters are folded to 32 symbols,
 so a model has at most 32^4 rows and can be broadcast whatever the input.
 """
 
@@ -27,7 +31,7 @@ RULES = [
 # Words in a host that mark the URLs from which the model of rejected ones is learned.
 REJECTED_WORDS = ("casino", "poker", "bets", "pills", "viagra", "porn", "spam", "ads-", "adserv", "warez", "payday", "free-money")
 ORDER = 4
-# Share of accepted URLs that the margin may block.
+# Share of URLs like the allowed ones that the margin may block.
 FALSE_BLOCKS = 0.002
 
 
@@ -57,6 +61,14 @@ def folded(host_: Column, path_: Column) -> Column:
     return F.concat(F.lit("^" * (ORDER - 1)), F.regexp_replace(text, r"[^a-z0./-]", "_"))
 
 
+def _folded_host() -> Column:
+    return F.substring_index("folded", "/", 1)
+
+
+def _first_half(host_: Column) -> Column:
+    return F.pmod(F.xxhash64(host_), F.lit(2)) == 0
+
+
 def _grams(texts: DataFrame, *cols: str) -> DataFrame:
     """Each run of ORDER symbols of column ``folded``."""
     places = F.sequence(F.lit(1), F.length("folded") - ORDER + 1)
@@ -65,14 +77,18 @@ def _grams(texts: DataFrame, *cols: str) -> DataFrame:
 
 
 def learn(texts: DataFrame) -> DataFrame:
-    """(gram, weight): how much more likely the last symbol of each run is among
-    rejected than among accepted URLs, as a difference of logarithms.
+    """(gram, first, second): how much more likely the last symbol of each run is
+    among rejected than among accepted URLs, as a difference of logarithms, for
+    judging hosts of the first and of the second half. Runs are counted by the
+    hosts that have them.
 
     ``texts`` has distinct ``folded`` URLs with ``accepted``: true, false, or
     null for URLs to score only, whose runs get a weight as well.
     """
-    kinds = {"a": F.col("accepted"), "r": ~F.col("accepted")}
-    counts = store(_grams(texts, "accepted").groupBy("gram").agg(
+    first = _first_half(F.col("host"))
+    kinds = {"first": F.col("accepted") & first, "second": F.col("accepted") & ~first, "r": ~F.col("accepted")}
+    by_host = _grams(texts, "accepted").select("gram", "accepted", _folded_host().alias("host")).distinct()
+    counts = store(by_host.groupBy("gram").agg(
         *[F.count(F.when(is_kind, 1)).alias(f"n_{k}") for k, is_kind in kinds.items()]), "url-grams")
     chances = None
     for length in range(1, ORDER + 1):
@@ -91,7 +107,8 @@ def learn(texts: DataFrame) -> DataFrame:
         mixed = {k: F.when(F.col(f"all_{k}") > 0, (F.col(f"n_{k}") + F.col(f"kinds_{k}") * lower[k])
                            / (F.col(f"all_{k}") + F.col(f"kinds_{k}"))).otherwise(lower[k]) for k in kinds}
         chances = level.select("gram", *[p.alias(f"p_{k}") for k, p in mixed.items()])
-    return chances.select("gram", (F.log("p_r") - F.log("p_a")).alias("weight"))
+    return chances.select("gram", (F.log("p_r") - F.log("p_second")).alias("first"),
+                          (F.log("p_r") - F.log("p_first")).alias("second"))
 
 
 def judge(pages: DataFrame, url_col: str = "url", rules: list[tuple[str, str, str]] | None = None,
@@ -101,9 +118,10 @@ def judge(pages: DataFrame, url_col: str = "url", rules: list[tuple[str, str, st
     ``score`` is the difference of log likelihoods per character, positive for
     URLs like rejected ones. Hosts with one of ``rejected_words`` are learned
     from as rejected, all others that no rule blocks as accepted. The margin is
-    the score that a share of ``false_blocks`` of accepted URLs exceed, but
-    never below 0. Without a URL, or without any rejected one to learn from,
-    nothing is blocked but by rules. Input columns with the added names are
+    the score that a share of ``false_blocks`` of the latter that a rule allows
+    exceed, but never below 0; without any it is 0, and the likelier model
+    decides. Without a URL, or without both kinds to learn from in either
+    half, nothing is blocked but by rules. Input columns with the added names are
     replaced; repeated rows stay.
     """
     added = ("host", "path", "rule", "verdict", "score")
@@ -116,15 +134,19 @@ def judge(pages: DataFrame, url_col: str = "url", rules: list[tuple[str, str, st
     spam = F.lit(False)
     for word in rejected_words:
         spam = spam | F.contains("host", F.lit(word))
-    accepted = F.when(spam, False).when(F.coalesce(F.col(f"{fit}.verdict"), F.lit("allow")) == "allow", True)
-    texts = store(rows.select(F.col(text).alias("folded"), accepted.alias("accepted")).groupBy("folded")
-                  .agg(F.min("accepted").alias("accepted")), "urls")
+    texts = rows.select(F.col(text).alias("folded"), spam.alias("spam"), F.col(f"{fit}.verdict").alias("by_rule"))
+    allowed = ~F.col("spam") & F.coalesce(F.col("by_rule") == "allow", F.lit(False))
+    accepted = F.when(F.col("spam"), False).when(F.coalesce("by_rule", F.lit("allow")) == "allow", True)
+    texts = store(texts.select("folded", accepted.alias("accepted"), allowed.alias("allowed")).groupBy("folded")
+                  .agg(F.min("accepted").alias("accepted"), F.min("allowed").alias("allowed")), "urls")
     weights = F.broadcast(learn(texts))
-    scores = store(_grams(texts, "accepted").join(weights, "gram").groupBy("folded", "accepted")
-                   .agg(F.avg("weight").alias("score")), "url-scores")
-    margin, n_rejected = scores.agg(F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - false_blocks, 10_000),
-                                    F.count(F.when(~F.col("accepted"), 1))).first()
-    by_model = F.when(F.col("score") > max(0.0, margin or 0.0), "block").otherwise("allow") if n_rejected else F.lit("allow")
+    half = _first_half(_folded_host())
+    scores = store(_grams(texts, "accepted", "allowed").join(weights, "gram").groupBy("folded", "accepted", "allowed")
+                   .agg(F.avg(F.when(half, F.col("first")).otherwise(F.col("second"))).alias("score")), "url-scores")
+    margin, *learned = scores.agg(
+        F.percentile_approx(F.when(F.col("allowed"), F.col("score")), 1 - false_blocks, 10_000),
+        *[F.count(F.when(kind, 1)) for kind in (~F.col("accepted"), F.col("accepted") & half, F.col("accepted") & ~half)]).first()
+    by_model = F.when(F.col("score") > max(0.0, margin or 0.0), "block").otherwise("allow") if all(learned) else F.lit("allow")
     scored = rows.join(scores.select(F.col("folded").alias("folded_"), "score"), F.col(text) == F.col("folded_"), "left")
     return scored.select(*[F.col(f"`{c}`") for c in kept], "host", "path", F.col(f"{fit}.rule").alias("rule"),
                          F.coalesce(F.col(f"{fit}.verdict"), by_model).alias("verdict"), "score")
