@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -47,3 +48,22 @@ def test_odd_texts_and_rejection(spark):
     assert got[-2].score == pytest.approx(1, abs=0.5)
     nothing = language.learn(train.limit(0))
     assert {r.found.lang for r in rows.select(language.identify(F.col("text"), nothing).alias("found")).collect()} == {"und"}
+
+
+def test_mislabelled_texts_do_not_lift_the_rejection_limit(spark):
+    rng = random.Random(4)
+    known = {"en": "the house of rising sun and all that is in it was never seen by other people".split(),
+             "de": "das haus und der garten mit den alten baeumen wurde nie von anderen leuten gesehen".split()}
+
+    def prose(lang):
+        return " ".join(rng.choices(known[lang], k=rng.randrange(15, 80)))
+
+    def junk():  # made up for the test: random letters, no language
+        return " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=5)) for _ in range(rng.randrange(15, 80)))
+    train = [(i, prose(lang), lang, None) for lang in known for i in range(1000)]
+    train += [(i, junk(), lang, None) for lang in known for i in range(15)]
+    models = language.learn(docs_frame(spark, train))
+    rows = docs_frame(spark, [(i, (prose("en"), prose("de"), junk())[i % 3]) for i in range(300)])
+    found = rows.select("doc_id", language.identify(F.col("text"), models).alias("found")).collect()
+    assert sum(r.found.accepted for r in found if r.doc_id % 3 == 2) <= 1
+    assert sum(r.found.accepted for r in found if r.doc_id % 3 < 2) >= 198

@@ -2,9 +2,9 @@
 
 One interpolated Kneser-Ney model of four-character runs per language is
 learned from a bounded sample of labelled texts. A text gets the language whose
-model needs the fewest nats per character. A text that needs more than any
-calibration text of its length or longer did is rejected: it is not prose of
-a known language.
+model needs the fewest nats per character. A text that needs far more than
+nearly all calibration texts of about its length did is rejected: it is not
+prose of a known language.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Of ten sampled texts, this many calibrate the rejection.
 _CALIBRATION_TENTHS = 2
 _MARGIN = 1.25
+# They are put in classes of about so many by length. The costliest texts of a
+# class may be mislabelled, so its limit comes from the text at this quantile.
+_CLASS_TEXTS = 100
+_QUANTILE = 0.95
 # Shorter texts are too short to judge and never rejected.
 _JUDGED_CHARACTERS = 40
 
@@ -134,7 +138,7 @@ class Models:
         if length < _JUDGED_CHARACTERS:
             return np.inf
         limits = self.limits.get(language, [(0, np.inf)])
-        return max((most for longest, most in limits if longest >= length), default=max(limits)[1])
+        return min((each for each in limits if each[0] >= length), default=max(limits))[1]
 
 
 def _window_hash(codes: np.ndarray, length: int) -> np.ndarray:
@@ -255,8 +259,13 @@ def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS, kept_runs: int = KEPT_
                         yield pd.DataFrame({"lang": lang, "length": length, "nats": nats[:, models.languages.index(lang)]})
 
     tried = rows.where(held).select("lang", "text").mapInPandas(measure, "lang string, length long, nats double")
-    tried = tried.where("length > 0").groupBy("lang", F.floor(F.log2("length")).alias("octave")).agg(
-        F.max("length").alias("length"), F.max("nats").alias("nats"))
+    by_length = Window.partitionBy("lang").orderBy("length", "nats")
+    classes = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)).over(Window.partitionBy("lang")) / _CLASS_TEXTS))
+    tried = tried.where("length > 0").withColumn("classes", classes).withColumn(
+        "class", F.floor(F.percent_rank().over(by_length) * F.col("classes") * (1 - 1e-9)))
+    costs = F.sort_array(F.collect_list("nats"))
+    tried = tried.groupBy("lang", "class").agg(F.max("length").alias("length"), costs.alias("costs")).select(
+        "lang", "length", F.get("costs", F.floor((F.size("costs") - 1) * _QUANTILE).cast("int")).alias("nats"))
     for row in tried.collect():
         models.limits.setdefault(row.lang, []).append((row.length, row.nats * _MARGIN))
     return models
