@@ -67,3 +67,10 @@ def test_mislabelled_texts_do_not_lift_the_rejection_limit(spark):
     found = rows.select("doc_id", language.identify(F.col("text"), models).alias("found")).collect()
     assert sum(r.found.accepted for r in found if r.doc_id % 3 == 2) <= 1
     assert sum(r.found.accepted for r in found if r.doc_id % 3 < 2) >= 198
+
+
+def test_copies_of_a_text_are_sampled_once(spark):
+    rows = [(i, f"text number {i}" if i < 900 else f"copy {i % 3}", "en", None) for i in range(1800)]
+    got = [r.text for r in language.sample(docs_frame(spark, rows), 600).collect()]
+    assert len(got) == len(set(got)) == 600
+    assert language.sample(docs_frame(spark, rows), 1000).count() == 903

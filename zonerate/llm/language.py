@@ -218,17 +218,17 @@ def _runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def sample(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """At most ``texts`` texts of each language, those of lowest hash.
+    """At most ``texts`` different texts of each language, those of lowest hash.
 
-    A first cut by hash, from the number of texts, leaves a few more than
-    needed, so that only those are put in order.
+    A first cut by hash, from the number of different texts, leaves a few more
+    than needed, so that only those are freed of copies and put in order.
     """
     rows = labelled.where("text is not null and lang is not null").select(
         "text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("draw"))
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     sizes = store(sizes, "language-sizes")
     few = rows.join(F.broadcast(sizes) if sizes.count() < MAX_LANGUAGES else sizes, "lang").where(
-        F.col("draw") < F.lit(float(1 << 40)) * (1.3 * texts + 50) / F.col("n"))
+        F.col("draw") < F.lit(float(1 << 40)) * (1.3 * texts + 50) / F.col("n")).select("text", "lang", "draw").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return few.withColumn("place", place).where(F.col("place") <= texts).select("text", "lang", "draw")
 
