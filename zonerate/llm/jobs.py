@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonerate.llm import bpe, fingerprints, language, licenses, line_dedup, mixing, quality, secret_scan, simhash, urls
+from zonerate.llm import bpe, collocations, decontamination, fingerprints, language, licenses, line_dedup, mixing, quality
+from zonerate.llm import secret_scan, simhash, urls
 from zonerate.llm.tables import store
 from zonerate.sources.tables import read_table
 
@@ -131,3 +132,17 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on each page's URL, by rule or by its characters."""
     return urls.judge(read_table(spark, root, "pages").select("page_id", "url")).drop("url")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and a digest of the items."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations.collocations(read_table(spark, root, "documents"))
