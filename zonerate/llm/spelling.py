@@ -67,7 +67,7 @@ def index_keys(word: str, frequent: Collection[str]) -> list[str]:
         bound = int(outlast[outlast > 0].min())
         keys = sorted(places, key=lambda g: (-len(g), g))[:len(places) - bound + 1]
     lost = np.flatnonzero(outlast == 0).tolist()
-    if lost:
+    if lost or not word:
         keys = [*keys, word, *(word[:i] + word[i + 1:] for i in lost)]
     return list(dict.fromkeys(keys))
 
