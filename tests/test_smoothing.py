@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stored import table_root
+from zonerate.plans import rate_docs
 from zonerate.plans import smoothing as S
 from zonerate.sources import probes as P
 
@@ -157,3 +160,68 @@ def test_any_precision_is_allowed(spark):
     from zonerate.operators.asof import row_budget
     rows = spark.createDataFrame([(-2**63,), (2**63 - 1,), (-3,), (0,)], "p long")
     assert [r[0] for r in rows.select(row_budget(rows.p)).collect()] == [0, 2**63 - 1, 3, 0]
+
+
+def test_any_document_time_gives_the_plain_fold(spark):
+    """Documents and requests at the ends of time leave the other answers alone."""
+    rng = random.Random(7)
+    times = [0, -10**13, 10**13, *(1506880800 + 10 * rng.randrange(400) for _ in range(300))]
+    docs = [(f"d{i:03d}", "request", "NW", t, rng.random(), ("Polygon", [NW])) for i, t in enumerate(times)]
+    asked = [-10**14, -10**13, -1, 0, 1506880799, 1506882000, 1506882001, 1506990000, 10**13, 2**62]
+    probes = [(i, "request", 48.915516, 2.241223, t, p, 0.1) for i, (t, p) in enumerate((t, p) for t in asked for p in (0, 3, 250))]
+    got = S.smoothed_rates(spark.createDataFrame(probes, "probe_id long, side string, x double, y double, as_of long, p long, alpha double"),
+                           spark.createDataFrame(docs, DOC_SCHEMA)).collect()
+    got = {r.probe_id: (r.result, r.n_used) for r in got}
+    for pid, _, _, _, as_of, p, alpha in probes:
+        rates = [rate for t, _, rate in sorted(((d[3], d[0], d[4]) for d in docs if d[3] <= as_of), key=lambda d: (-d[0], d[1]))]
+        rates = rates[:p] if p else rates
+        total = 0.0
+        for i, rate in enumerate(rates):
+            total += alpha * (1 - alpha) ** i * rate
+        assert got[pid][1] == len(rates)
+        assert got[pid][0] == pytest.approx(total, rel=1e-12)
+
+
+def test_a_long_history_is_folded_in_parts(spark):
+    """12,000 documents in two overlapping zones, asked for with and without a limit."""
+    docs = spark.range(12000).select(
+        F.format_string("d%05d", "id").alias("doc_id"), F.lit("request").alias("side"),
+        F.when(F.col("id") % 2 == 0, "NW").otherwise("all").alias("polygon_name"), (F.col("id") * 7).alias("compute_at"),
+        (F.col("id") % 11 / 10).alias("rate"),
+        F.when(F.col("id") % 2 == 0, F.lit(json.dumps([NW]))).otherwise(json.dumps([[[0, 0], [90, 0], [90, 90], [0, 90], [0, 0]]])).alias("ring"))
+    docs = docs.select("doc_id", "side", "polygon_name", "compute_at", "rate", F.struct(
+        F.lit("Polygon").alias("type"), F.from_json("ring", "array<array<array<double>>>").alias("coordinates")).alias("polygon"))
+    probes = spark.createDataFrame([(p, "request", 48.915516, 2.241223, 10**6, p, 0.001) for p in (0, 5000, 20000)],
+                                   "probe_id long, side string, x double, y double, as_of long, p long, alpha double")
+    got = {r.probe_id: (r.result, r.n_used) for r in S.smoothed_rates(probes, docs).collect()}
+    for p, used in ((0, 12000), (5000, 5000), (20000, 12000)):
+        total = sum(0.001 * 0.999 ** i * ((11999 - i) % 11 / 10) for i in range(used))
+        assert got[p] == (pytest.approx(total, rel=1e-11), used)
+
+
+def test_history_jobs_agree_with_each_other(spark):
+    root = table_root("sf0.001")
+    rows = S.recency_weights(spark, root).toPandas()
+    rates = S.smoothed_rates_for_probes(spark, root).toPandas().set_index("probe_id")
+    joined = S.probe_history_join(spark, root).toPandas().set_index("probe_id")
+    docs = S.read_docs(spark, root).toPandas().set_index("doc_id")
+    assert (joined.n_used == rates.n_used.reindex(joined.index)).all() and joined.n_used.sum() == len(rows) > 0
+    rows["t"], rows["zone"] = docs.compute_at.reindex(rows.doc_id).to_numpy(), docs.polygon_name.reindex(rows.doc_id).to_numpy()
+    for pid, part in rows.sort_values("i").groupby("probe_id"):
+        assert part.i.tolist() == list(range(len(part)))
+        assert (part.weight * part.rate).sum() == pytest.approx(rates.result[pid], rel=1e-9, abs=1e-12)
+        assert (joined.newest_at[pid], joined.oldest_at[pid]) == (part.t.iloc[0], part.t.iloc[-1])
+        assert list(joined.zones[pid]) == sorted(set(part.zone)) and part.t.is_monotonic_decreasing
+
+
+def test_tick_series_follows_each_series(spark):
+    root = table_root("sf0.001")
+    docs = S.read_docs(spark, root).toPandas()
+    got = {(r.side, r.polygon_name, r.compute_at): (r.smoothed, r.n_used) for r in rate_docs.smoothed_rate_tick_series(spark, root).collect()}
+    assert len(got) == len(docs[["side", "polygon_name", "compute_at"]].drop_duplicates())
+    for (side, zone), part in docs.groupby(["side", "polygon_name"]):
+        part = part.sort_values(["compute_at", "doc_id"], ascending=[False, True])
+        for t in part.compute_at.unique():
+            rates = part.rate[part.compute_at <= t].head(6)
+            want = sum(0.5 ** (i + 1) * r for i, r in enumerate(rates))
+            assert got[side, zone, t] == (pytest.approx(want, abs=1e-12), len(rates))

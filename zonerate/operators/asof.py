@@ -9,10 +9,10 @@ grows with probes x history, so the lookup is built from equi-joins:
    reverse of "newest first". Numbering runs inside time buckets; a running
    total over each series' buckets gives the start number of each. So a long
    series is spread over many tasks.
-2. One row per series and bucket holds the distinct times in it (no more than
-   the bucket has seconds) with ``hi``, the largest seq at that time. A probe
-   finds its bucket by an equi-join; its newest usable row is the ``hi`` of
-   the last time up to ``as_of``, or else the end of the bucket before.
+2. Find how many documents a probe can use. The buckets that hold documents and
+   those that probes ask for are put in one order, so each asked bucket learns
+   what came before it; the distinct times inside it (no more than it has
+   seconds) settle the rest. Empty stretches, however long, have no rows.
 3. The kept rows are ``seq`` in ``[max(1, hi - |p| + 1), hi]``: exploded per
    probe and joined to the documents on (series, seq).
 
@@ -20,9 +20,10 @@ Hot series or buckets requested by many probes are split by adaptive
 skew-join handling on the probe side; the document side of every join is
 keyed uniquely.
 
-The fold is ``sum(alpha * (1 - alpha)^i * rate_i)``, i = 0 for the newest,
-accumulated newest first with a running window sum so the floating-point
-order is fixed.
+The fold is ``sum(alpha * (1 - alpha)^i * rate_i)``, i = 0 for the newest. Runs
+of ``FOLD_ROWS`` rows are each summed newest first, then the runs' sums in the
+same order. So the floating-point order is fixed, and no task holds a whole
+history.
 """
 
 from __future__ import annotations
@@ -31,47 +32,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 300
+FOLD_ROWS = 1000
 
 
-def number_series(docs: DataFrame, series: list[str], order_asc: list[Column],
-                  time: str = "compute_at", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Add ``seq`` (1-based) per series in the given ascending order, which
-    must start with ``time``."""
-    keyed = docs.withColumn("_bucket", F.floor(F.col(time) / bucket_seconds))
-    bucket = [*series, "_bucket"]
-    earlier = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+def number_rows(rows: DataFrame, key: list[str], order: list[Column], name: str, time: str = "compute_at",
+                newest_first: bool = False, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``name``, 1 for each key's first row in ``order``, which must start
+    with ``time``, descending if ``newest_first``."""
+    keyed = rows.withColumn("_bucket", F.floor(F.col(time) / bucket_seconds))
+    bucket = [*key, "_bucket"]
+    direction = F.desc("_bucket") if newest_first else F.asc("_bucket")
+    earlier = Window.partitionBy(*key).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
     starts = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).select(
         *bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    inside = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order_asc))
+    inside = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))
     return keyed.withColumn("_i", inside).join(starts, bucket).select(
-        *docs.columns, (F.col("_start") + F.col("_i")).cast("bigint").alias("seq"))
-
+        *rows.columns, (F.col("_start") + F.col("_i")).cast("bigint").alias(name))
 
-def bucket_table(numbered: DataFrame, series: list[str], time: str = "compute_at",
-                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Per series and time bucket: ``before`` (largest seq of earlier buckets)
-    and ``steps``, the times in the bucket with the largest seq at each.
 
-    Buckets without documents, up to the series' next one, get a row without
-    steps. After a series' last bucket there are none.
-    """
-    times = numbered.groupBy(*series, F.col(time).alias("t")).agg(
-        F.max("seq").alias("hi"), (F.min("seq") - 1).alias("before"))
-    filled = times.groupBy(*series, F.floor(F.col("t") / bucket_seconds).alias("_first")).agg(
-        F.collect_list(F.struct("t", "hi")).alias("steps"),
-        F.min("before").alias("before"), F.max("hi").alias("_hi"))
-    after = F.lead("_first").over(Window.partitionBy(*series).orderBy("_first"))
-    spans = filled.withColumn("_last", F.coalesce(after - 1, F.col("_first")))
-    own = F.col("_bucket") == F.col("_first")
-    return spans.withColumn("_bucket", F.explode(F.sequence("_first", "_last"))).select(
-        *series, "_bucket", F.when(own, F.col("before")).otherwise(F.col("_hi")).alias("before"),
-        F.when(own, F.col("steps")).alias("steps"))
-
-
-def series_summary(numbered: DataFrame, series: list[str], time: str = "compute_at") -> DataFrame:
-    """Per series: number of documents and the latest time."""
-    return numbered.groupBy(*series).agg(
-        F.max("seq").alias("n_docs"), F.max(time).alias("last_t"))
+def number_series(docs: DataFrame, series: list[str], order_asc: list[Column],
+                  time: str = "compute_at", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``seq`` (1-based) per series in the given ascending order, which
+    must start with ``time``."""
+    return number_rows(docs, series, order_asc, "seq", time, bucket_seconds=bucket_seconds)
 
 
 def locate(probes: DataFrame, numbered: DataFrame, series: list[str], as_of: str = "as_of",
@@ -79,12 +62,17 @@ def locate(probes: DataFrame, numbered: DataFrame, series: list[str], as_of: str
     """Add ``hi``: how many documents of the probe's series are at or before
     ``as_of`` (0 when none). Probes must carry the series columns."""
     keyed = probes.withColumn("_bucket", F.floor(F.col(as_of) / bucket_seconds))
-    found = keyed.join(bucket_table(numbered, series, time, bucket_seconds), [*series, "_bucket"], "left")
-    found = found.join(series_summary(numbered, series, time), series, "left")
+    times = numbered.groupBy(*series, F.col(time).alias("t")).agg(F.max("seq").alias("hi"))
+    held = times.groupBy(*series, F.floor(F.col("t") / bucket_seconds).alias("_bucket")).agg(
+        F.collect_list(F.struct("t", "hi")).alias("steps"), F.max("hi").alias("last"))
+    asked = keyed.select(*series, "_bucket").distinct().withColumn("asked", F.lit(True))
+    both = held.unionByName(asked, allowMissingColumns=True).groupBy(*series, "_bucket").agg(
+        F.first("steps", ignorenulls=True).alias("steps"), F.max("last").alias("last"), F.max("asked").alias("asked"))
+    before = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    found = both.select(*series, "_bucket", "steps", F.max("last").over(before).alias("before"), "asked").where("asked")
     usable = F.filter("steps", lambda s: s["t"] <= F.col(as_of))
-    hi = (F.when(F.col(as_of) >= F.col("last_t"), F.col("n_docs"))
-          .otherwise(F.coalesce(F.array_max(F.transform(usable, lambda s: s["hi"])), F.col("before"), F.lit(0))))
-    return found.select(*probes.columns, hi.cast("bigint").alias("hi"))
+    hi = F.coalesce(F.array_max(F.transform(usable, lambda s: s["hi"])), F.col("before"), F.lit(0))
+    return keyed.join(found, [*series, "_bucket"]).select(*probes.columns, hi.cast("bigint").alias("hi"))
 
 
 def row_budget(p: Column) -> Column:
@@ -106,26 +94,26 @@ def kept_rows(located: DataFrame, numbered: DataFrame, series: list[str],
     return exploded.join(numbered, series + ["seq"], "inner")
 
 
-def rank_and_fold(rows: DataFrame, key: list[str], order: list[Column], alpha: str = "alpha",
-                  p: str | None = "p", rate: str = "rate") -> DataFrame:
-    """Rank each key's rows (i = 0 first), cut to |p|, weight and fold.
+def rank_rows(rows: DataFrame, key: list[str], order: list[Column], time: str = "compute_at",
+              p: str = "p") -> DataFrame:
+    """Add ``i``, each key's row number from 0 for the newest, and cut to |p| rows."""
+    ranked = number_rows(rows, key, order, "_rank", time, newest_first=True)
+    budget = row_budget(F.col(p))
+    return ranked.where((budget == 0) | (F.col("_rank") <= budget)).select(*rows.columns, (F.col("_rank") - 1).alias("i"))
 
-    Adds i, weight = alpha * (1 - alpha)^i and ``running`` (the fold so
-    far, summed in rank order). The last row of a key carries its result.
-    """
-    w = Window.partitionBy(*key).orderBy(*order)
-    ranked = rows.withColumn("i", (F.row_number().over(w) - 1).cast("bigint"))
-    if p is not None:
-        budget = row_budget(F.col(p))
-        ranked = ranked.where((budget == 0) | (F.col("i") < budget))
-    weighted = ranked.withColumn(
-        "weight", F.col(alpha) * F.pow(F.lit(1.0) - F.col(alpha), F.col("i").cast("double")))
-    running = Window.partitionBy(*key).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    return weighted.withColumn("running", F.sum(F.col("weight") * F.col(rate)).over(running))
-
-
-def fold_result(folded: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: result (the full fold) and n_used."""
-    last = F.max_by(F.struct("running", "i"), "i")
-    return folded.groupBy(*key).agg(last.alias("_last")).select(
-        *key, F.col("_last.running").alias("result"), (F.col("_last.i") + 1).alias("n_used"))
+
+def recency_weight(alpha: str = "alpha") -> Column:
+    """alpha * (1 - alpha)^i, where 0^0 is 1."""
+    return F.col(alpha) * F.pow(F.lit(1.0) - F.col(alpha), F.col("i").cast("double"))
+
+
+def fold(rows: DataFrame, key: list[str], alpha: str = "alpha", rate: str = "rate") -> DataFrame:
+    """One row per key of ranked rows: result (the weighted sum) and n_used."""
+    terms = rows.select(*key, F.floor(F.col("i") / FOLD_ROWS).alias("run"), "i",
+                        (recency_weight(alpha) * F.col(rate)).alias("term"))
+
+    def in_order(by: str, value: str) -> Column:
+        listed = F.sort_array(F.collect_list(F.struct(by, value)))
+        return F.aggregate(listed, F.lit(0.0), lambda total, each: total + each[value])
+    runs = terms.groupBy(*key, "run").agg(in_order("i", "term").alias("part"), F.count(F.lit(1)).alias("n"))
+    return runs.groupBy(*key).agg(in_order("run", "part").alias("result"), F.sum("n").alias("n_used"))

@@ -105,8 +105,7 @@ def smoothed_rate_tick_series(spark: SparkSession, root: str, alpha: float = 0.5
     ticks = numbered.groupBy(*series, F.col("compute_at").alias("t")).agg(F.max("seq").alias("hi"))
     probes = ticks.withColumn("p", F.lit(p).cast("bigint")).withColumn("alpha", F.lit(alpha))
     rows = A.kept_rows(probes, numbered.drop("compute_at"), series)
-    folded = A.rank_and_fold(rows, series + ["t"], [F.desc("seq")])
-    result = A.fold_result(folded, series + ["t"])
+    result = A.fold(rows.withColumn("i", F.col("hi") - F.col("seq")), series + ["t"])
     return result.select(
         *series, F.col("t").alias("compute_at"), F.col("result").alias("smoothed"),
         F.col("n_used").cast("bigint"))
