@@ -227,6 +227,21 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     return text_bytes(ids)
 
 
+def round_trip(text: Column, vocabulary_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Encode and decode a text at once: a struct of its ``ids`` and whether they
+    decode to the same bytes (``intact``). A null text is an empty one."""
+    @text_udf("struct<ids:array<int>,intact:boolean>")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(vocabulary_path, pattern)
+        ids, intact = [], []
+        for run in chunks([t or "" for t in texts]):
+            for one, found in zip(run, encoder.encode(run)):
+                ids.append(np.array(found, np.int32))
+                intact.append(encoder.decode(found) == one.encode("utf-8", "surrogatepass"))
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "intact": intact})
+    return both(text)
+
+
 def digest(text: Column, vocabulary_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Encode, decode and sum up a text without keeping its ids: a struct of
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one space) and

@@ -35,9 +35,14 @@ def bound_batches() -> None:
 
 
 def text_udf(returns: str):
-    """Decorator for a pandas function on texts, called with bounded batches."""
+    """Decorator for a pandas function on texts, called with bounded batches.
+
+    Spark may repeat a column's expression wherever the column is used, in a
+    filter for instance. Calling the function non-deterministic rules that out,
+    so each text is worked on once.
+    """
     bound_batches()
-    return lambda function: F.pandas_udf(function, returns)
+    return lambda function: F.pandas_udf(function, returns).asNondeterministic()
 
 
 def unused(df: DataFrame, name: str) -> str:
