@@ -17,8 +17,13 @@ from zonerate.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are not prose of a labelled language; name the language of the rest."""
+    """Drop documents that are not prose of a labelled language; name the language of the rest.
+
+    Without any labelled text there is nothing to judge by, and all stay as they are.
+    """
     models = language.learn(docs.select("text", "lang"))
+    if not models.languages:
+        return docs
     found = docs.withColumn("lang", language.identify(F.col("text"), models)).where("lang.accepted")
     return found.withColumn("lang", F.col("lang.lang"))
 
@@ -42,10 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = bpe.default_vocabulary()
-    encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode(F.col("text"), path).alias("ids"))
-    same = bpe.decode(F.col("ids"), path) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", same.alias("intact"))
+    tokens = bpe.round_trip(F.col("text"), bpe.default_vocabulary())
+    encoded = docs.select("doc_id", "source", "lang", tokens.alias("tokens"))
+    return encoded.select("doc_id", "source", "lang", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.intact")
 
 
 STAGES = [
