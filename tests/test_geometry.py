@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import random
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonerate.operators import rates as R
 from zonerate.operators.points import match_points
-from zonerate.operators.zone_join import build_zone_index, zone_join
+from zonerate.operators.zone_join import _candidates, build_zone_index, zone_join
 from zonerate.sources.zones import load_zones
 
 # Four quadrilateral zones sharing vertex c, with x and y as the zone file
@@ -157,3 +158,30 @@ def test_many_vertices(spark, n):
     expected = {i for i, (x, y) in enumerate(points) if exact_covers(ring, x, y)}
     assert {r.id for r in joined.collect()} == expected
     assert joined.count() == len(expected)
+
+
+def square(x, y, size):
+    return wkt((x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y))
+
+
+def test_zones_of_very_different_size(spark):
+    """A country-sized zone and a tiny one leave the candidates of the others alone."""
+    cities = [(square(i % 30, i // 30, 1), f"city {i}") for i in range(900)]
+    others = [(square(-500, -500, 1200), "country"), (square(3.25, 4.25, 0.001), "kiosk"), (square(3.5, 4, 12), "region")]
+    points = spark.range(4000).select("id", (F.col("id") % 63 * 0.5).alias("x"), (F.col("id") / 133).alias("y")).union(
+        spark.createDataFrame([(9000, 3.2505, 4.2505), (9001, 3.25, 4.251), (9002, -500.0, 700.0), (9003, -501.0, 0.0)], "id long, x double, y double"))
+    alone, _ = load_zones(spark.createDataFrame(cities, "wkt string, zone string"))
+    zones, _ = load_zones(spark.createDataFrame(cities + others, "wkt string, zone string"))
+    index = build_zone_index(zones)
+    assert len(index.cell_sizes) == 4 and index.cells.count() < 600_000
+    candidates = _candidates(points, index, "x", "y", "inner").where("zone like 'city%'").count()
+    assert candidates == _candidates(points, build_zone_index(alone), "x", "y", "inner").count()
+    corners = {name: [float(v) for v in re.findall(r"-?[0-9.]+", text)] for text, name in cities + others}
+    want = {(p.id, name) for p in points.collect() for name, c in corners.items() if c[0] <= p.x <= c[4] and c[1] <= p.y <= c[5]}
+    assert {(r.id, r.zone) for r in zone_join(points, index).collect()} == want
+
+
+def test_no_zones(spark):
+    zones, _ = load_zones(spark.createDataFrame([(square(0, 0, 1), None)], "wkt string, zone string"))
+    points = spark.createDataFrame([(1, 0.5, 0.5)], "id long, x double, y double")
+    assert zone_join(points, build_zone_index(zones)).count() == 0

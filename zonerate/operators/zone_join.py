@@ -14,8 +14,13 @@ Spark has no spatial join strategy, so the join is made an equi-join:
    and only the few edges that need a test. So the work per point, and the
    plan, don't grow with the number of a zone's vertices.
 
-Cells are finer than the zones (1/16 of the median box extent, never finer
-than 1/64 of the widest box). A cell that no edge of a zone comes near lies
+Cells are finer than the zones: 1/16 of the median box extent. Zones much wider
+or narrower than most have a grid of their own, on a level with cells eight (or
+64, ...) times as wide or narrow, and a point looks up one cell on each level
+that has zones. So a country among districts costs every point one lookup more,
+and the districts' cells stay as fine as they are.
+
+A cell that no edge of a zone comes near lies
 wholly inside or wholly outside that zone: the index keeps such a cell only
 when it is inside, flagged ``interior``, and points there need no edge test.
 Only cells crossed by a zone's boundary pay for the exact test, so its cost
@@ -24,6 +29,7 @@ follows the length of the borders, not the number of points.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,50 +46,45 @@ ROW_BYTES, EDGE_BYTES = 200, 48
 @dataclass
 class ZoneIndex:
     """Zones keyed by grid cell, plus how to join against them."""
-    cells: DataFrame          # _cx, _cy, zone, box, interior flag, odd flag, edges
-    cell_size: float
+    cells: DataFrame          # _level, _cx, _cy, zone, box, interior flag, odd flag, edges
+    cell_sizes: dict[int, float]  # by level
     broadcastable: bool
 
 
 CELLS_PER_EXTENT = 16
+# Cells of the next level are so many times as wide; level 0 takes zones of up to
+# 4 times the median extent.
+LEVEL_FACTOR, LEVEL_REACH = 8, 4
 # Safety margin (relative to the coordinate magnitude) around a cell when
 # deciding that no edge comes near it; far above any rounding in x / size.
 CELL_MARGIN = 1e-9
 
 
-def zone_stats(zones: DataFrame) -> tuple[float, float]:
-    """Grid cell size and an upper bound on the number of index rows, from
-    one small aggregate.
+def with_levels(zones: DataFrame) -> tuple[DataFrame, dict[int, float], float]:
+    """Zones with ``_level`` and ``_size`` (its cells' width), the widths of all
+    levels in use, and an upper bound on the number of index rows.
 
-    A zone of box w x h spans at most (w/s + 2)(h/s + 2) cells of size s, so
-    the sum over zones follows from sums of w*h, w + h and the zone count.
+    A zone of box w x h spans at most (w/s + 2)(h/s + 2) cells of size s.
     """
     w = F.col("max_x") - F.col("min_x")
     h = F.col("max_y") - F.col("min_y")
     extent = F.greatest(w, h)
-    row = zones.select(
-        F.percentile_approx(extent, 0.5).alias("median"),
-        F.max(extent).alias("widest"),
-        F.sum(w * h).alias("area"), F.sum(w + h).alias("perimeter"), F.count(F.lit(1)).alias("n"),
-    ).first()
-    median = row["median"] or 0.0
-    widest = row["widest"] or 0.0
-    size = max(median / CELLS_PER_EXTENT, widest / 64.0)
-    size = float(size) if size > 0 else 1.0
-    bound = (row["area"] or 0.0) / size ** 2 + 2 * (row["perimeter"] or 0.0) / size + 4 * row["n"]
-    return size, bound
-
-
-def build_zone_index(zones: DataFrame, cell_size: float | None = None,
-                     broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> ZoneIndex:
+    median = zones.select(F.percentile_approx(extent, 0.5)).first()[0] or 1.0
+    level = F.ceil(F.log(extent / (LEVEL_REACH * median)) / math.log(LEVEL_FACTOR)).cast("int")
+    # A power of two times the finest width is exact, here as in Python.
+    size = F.lit(median / CELLS_PER_EXTENT) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
+    leveled = zones.withColumn("_level", F.coalesce(level, F.lit(0))).withColumn("_size", size)
+    row = leveled.agg(F.collect_set(F.struct("_level", "_size")).alias("levels"),
+                      F.sum((w / F.col("_size") + 2) * (h / F.col("_size") + 2)).alias("bound")).first()
+    return leveled, {each["_level"]: each["_size"] for each in row["levels"]}, row["bound"] or 0.0
+
+
+def build_zone_index(zones: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> ZoneIndex:
     """Cut zone boxes into grid cells, one index row per (cell, zone)."""
-    size, bound = zone_stats(zones)
-    if cell_size:
-        size = cell_size
-        bound = float("inf")
-    s = F.lit(float(size))
-    cells = zones.select(
-        "zone", "edges", "min_x", "max_x", "min_y", "max_y",
+    leveled, sizes, bound = with_levels(zones)
+    s = F.col("_size")
+    cells = leveled.select(
+        "zone", "edges", "min_x", "max_x", "min_y", "max_y", "_level", "_size",
         F.explode(F.sequence(G.grid_cell(F.col("min_x"), s), G.grid_cell(F.col("max_x"), s))).alias("_cx"),
         F.sequence(G.grid_cell(F.col("min_y"), s), G.grid_cell(F.col("max_y"), s)).alias("_cys"),
     ).select("*", F.explode("_cys").alias("_cy")).drop("_cys")
@@ -108,7 +109,7 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None,
         return ((F.greatest(e["x1"], e["x2"]) >= bx0) & (F.least(e["y1"], e["y2"]) <= by1)
                 & (F.greatest(e["y1"], e["y2"]) >= by0) & ~spans(e))
     cells = cells.where(F.col("_touched") | F.col("_mid_in")).select(
-        "_cx", "_cy", "zone", "min_x", "max_x", "min_y", "max_y",
+        "_level", "_cx", "_cy", "zone", "min_x", "max_x", "min_y", "max_y",
         (~F.col("_touched")).alias("interior"),
         (F.size(F.filter("edges", spans)) % 2 == 1).alias("odd"),
         F.when(F.col("_touched"), F.filter("edges", to_test)).alias("edges"))
@@ -116,14 +117,20 @@ def build_zone_index(zones: DataFrame, cell_size: float | None = None,
     if small:
         n_edges = cells.agg(F.sum(F.size("edges"))).first()[0] or 0
         small = bound * ROW_BYTES + n_edges * EDGE_BYTES <= broadcast_max_bytes
-    return ZoneIndex(cells=cells, cell_size=size, broadcastable=small)
+    return ZoneIndex(cells=cells, cell_sizes=sizes, broadcastable=small)
 
 
 def _candidates(points: DataFrame, index: ZoneIndex, x: str, y: str, how: str) -> DataFrame:
-    s = F.lit(float(index.cell_size))
-    keyed = points.withColumn("_cx", G.grid_cell(F.col(x), s)).withColumn("_cy", G.grid_cell(F.col(y), s))
     cells = F.broadcast(index.cells) if index.broadcastable else index.cells
-    return keyed.join(cells, ["_cx", "_cy"], how)
+
+    def own(level: int, size: float) -> list[Column]:
+        return [F.lit(level).alias("_level"), G.grid_cell(F.col(x), size).alias("_cx"), G.grid_cell(F.col(y), size).alias("_cy")]
+    levels = sorted(index.cell_sizes.items()) or [(0, 1.0)]
+    if len(levels) == 1:
+        keyed = points.select("*", *own(*levels[0]))
+    else:
+        keyed = points.select("*", F.inline(F.array(*[F.struct(*own(*each)) for each in levels])))
+    return keyed.join(cells, ["_level", "_cx", "_cy"], how)
 
 
 def zone_join(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y") -> DataFrame:
