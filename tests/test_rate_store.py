@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from stored import duck, table_root
-from zonerate.plans import backtest, rate_store, rate_store_sql, smoothing, zone_rates, zone_rates_sql
+from zonerate.plans import backtest, ingest, models, rate_store, rate_store_sql, smoothing, zone_rates, zone_rates_sql
 from zonerate.sources.probes import accepted_probes
 
 
 def test_second_run_adds_no_document(spark, tmp_path):
     root, store = table_root("sf0.001"), str(tmp_path / "store")
     old = spark.read.parquet(f"{root}/rate_docs.parquet")
-    old.write.parquet(store)
+    rate_store.create_store(old, store)
     first = rate_store.append_rate_documents(spark, root, store)
     new = zone_rates.tick_rates(spark, root)
     assert first.count() == old.count() + new.count()
@@ -110,3 +110,46 @@ def test_backtest_equals_plain_python(spark):
     assert got.keys() == want.keys()
     for key, row in want.items():
         assert got[key] == pytest.approx(row, abs=1e-12)
+
+
+def test_an_append_reads_its_own_days_only(spark, tmp_path):
+    root, store = table_root("sf0.001"), str(tmp_path / "store")
+    docs = spark.read.parquet(f"{root}/rate_docs.parquet").limit(50)
+    rate_store.create_store(docs.withColumn("compute_at", F.col("compute_at") - F.expr("int(rand(1) * 40)") * 86_400), store)
+    stored = spark.read.parquet(store)
+    day = stored.agg(F.max("day")).first()[0]
+    others = stored.where(f"day < {day}").select("doc_id")
+    # A file of another day that can't be read would stop an append that looks at it.
+    for name in others.select(F.input_file_name()).distinct().collect():
+        with open(name[0].removeprefix("file://"), "wb") as broken:
+            broken.write(b"not Parquet")
+    new = docs.limit(5).withColumns({"doc_id": F.concat(F.lit("new"), "doc_id"), "compute_at": F.lit(day * 86_400 + 7)})
+    new.write.parquet(str(tmp_path / "new"))
+    new = spark.read.parquet(str(tmp_path / "new"))
+    for _ in range(2):
+        rate_store.append_documents(new, store)
+        assert spark.read.schema(stored.schema).parquet(store).where(f"day = {day} and doc_id like 'new%'").count() == 5
+
+
+def test_days_add_up_to_the_log_and_can_be_repeated(spark, tmp_path):
+    root, table = table_root("sf0.001"), str(tmp_path / "table")
+    days = rate_store.append_daily_rates(spark, root, table)
+    rows = rows_of_spark(days)
+    keys = ["side", "zone", "computed_at"]
+    total = days.groupBy(*keys).agg(F.sum("n_matched"), F.sum("n_pairs"))
+    assert_same_rows(rows_of_spark(total), rows_of_spark(zone_rates.tick_rates(spark, root).select(*keys, "n_matched", "n_pairs")), "days")
+    dates = {str(r[0]) for r in spark.read.parquet(f"{root}/matchings.parquet").select(F.to_date("received_at")).distinct().collect()}
+    assert {str(r[0]) for r in rows} == dates and len(dates) > 1
+    assert_same_rows(rows_of_spark(rate_store.append_daily_rates(spark, root, table)), rows, "again")
+
+
+def test_an_empty_log_gives_empty_results(spark, tmp_path):
+    root = table_root("sf0.001")
+    for name in ("zone_polygons", "probe_requests"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("matchings", "rate_docs", "match_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (zone_rates.matchings_to_rates, models.kmeans_demand_centres, models.zone_rate_forecast,
+                rate_store.append_rate_documents, rate_store.append_daily_rates, ingest.match_files_to_rates):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+    assert {r.n_used for r in rate_store.match_log_to_smoothed_rates(spark, str(tmp_path)).collect()} == {0}

@@ -17,7 +17,7 @@ from zonerate.operators.zone_join import zone_join
 from zonerate.plans.context import load_zone_context
 from zonerate.session import fresh_dir
 from zonerate.sources import match_lines as ML
-from zonerate.sources.tables import read_table
+from zonerate.sources.tables import read_back, read_table
 from zonerate.sources.writers import publish_lines, write_rates_by_side
 
 RATE_COLUMNS = ["side", "zone", "computed_at", "n_matched", "n_pairs", "rate"]
@@ -87,11 +87,11 @@ def match_files_to_rates(spark: SparkSession, root: str, out_path: str | None =
     """
     lines = ML.object_lines(ML.csv_objects(read_listing(spark, root)))
     staged_path = fresh_dir(spark, "staged-lines")
-    (ML.classify_lines(lines)
-     .select("object_key", "line_no", "value", "reason", *typed_fields(F.col("_f")))
-     .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid"))
-     .write.partitionBy("status").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
+    staged = (ML.classify_lines(lines)
+              .select("object_key", "line_no", "value", "reason", *typed_fields(F.col("_f")))
+              .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("invalid")))
+    staged.write.partitionBy("status").parquet(staged_path)
+    staged = read_back(staged, staged_path)
     quarantine = quarantine_path or fresh_dir(spark, "quarantine")
     staged.where(F.col("status") == "invalid").select("object_key", "line_no", "value", "reason") \
         .write.mode("overwrite").json(quarantine)
@@ -100,4 +100,4 @@ def match_files_to_rates(spark: SparkSession, root: str, out_path: str | None =
     rates = R.tick_rates(zone_join(match_points(records), z.index)).select(*RATE_COLUMNS)
     path = out_path or fresh_dir(spark, "file-rates")
     write_rates_by_side(rates, path)
-    return spark.read.parquet(path).select(*RATE_COLUMNS)
+    return read_back(rates, path)

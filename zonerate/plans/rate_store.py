@@ -8,60 +8,133 @@ log to the answers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonerate.functions import geometry as G
 from zonerate.operators import rates as R
-from zonerate.plans.context import load_zone_context, zoned_points
+from zonerate.operators.points import match_points
+from zonerate.operators.zone_join import zone_join
+from zonerate.plans.context import Zones, load_zone_context, zoned_points
 from zonerate.plans.smoothing import smoothed_rates
 from zonerate.session import fresh_dir
 from zonerate.sources.probes import accepted_probes
-from zonerate.sources.tables import read_table
+from zonerate.sources.tables import read_back, read_matchings, read_table
 
 DOCUMENT_KEY = ["side", "polygon_name", "compute_at"]
 RATE_TOLERANCE = 1e-9
+SECONDS_PER_DAY = 86_400
 
 
-def rate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One document per side, zone and tick of the pair log.
+def as_documents(rates: DataFrame, zones: DataFrame, *writer: Column) -> DataFrame:
+    """Rates per side, zone and tick as documents with their zone's polygon.
 
-    ``doc_id`` is a digest of side, tick and zone name: the same log gives the
-    same ids again.
+    ``doc_id`` is a digest of side, tick, zone name and ``writer``: writing the
+    same rates again gives the same ids.
     """
-    z = load_zone_context(spark, root)
-    rates = R.tick_rates(zoned_points(spark, root, zones=z))
-    polygons = z.zones.select("zone", F.struct(
+    polygons = zones.select("zone", F.struct(
         F.lit("Polygon").alias("type"),
         F.array(G.ring_to_positions(F.col("ring"))).alias("coordinates")).alias("polygon"))
-    name = F.concat_ws("/", "side", "computed_at", "zone")
+    name = F.concat_ws("/", "side", "computed_at", "zone", *writer)
     return rates.join(polygons, "zone").select(
         F.substring(F.sha2(name, 256), 1, 24).alias("doc_id"), "side",
         F.col("zone").alias("polygon_name"), F.col("computed_at").alias("compute_at"), "rate",
         "polygon", "n_matched", "n_pairs", F.current_timestamp().alias("written_at"))
 
 
+def rate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One document per side, zone and tick of the pair log."""
+    z = load_zone_context(spark, root)
+    return as_documents(R.tick_rates(zoned_points(spark, root, zones=z)), z.zones)
+
+
+def with_day(docs: DataFrame) -> DataFrame:
+    """Documents with ``day``, the days from 1970 to their tick, which the store
+    is partitioned by."""
+    return docs.withColumn("day", F.floor(F.col("compute_at") / SECONDS_PER_DAY))
+
+
+def create_store(docs: DataFrame, store: str) -> None:
+    """Start a store with these documents."""
+    with_day(docs).write.partitionBy("day").parquet(store)
+
+
 def append_documents(docs: DataFrame, store: str) -> None:
     """Append the documents whose id the store doesn't hold yet.
 
-    A run that stopped halfway, or a second run over the same log, adds only
-    what is missing.
+    Only the store's partitions of the documents' own days are read. A run that
+    stopped halfway, or a second run over the same log, adds only what is
+    missing.
     """
-    known = docs.sparkSession.read.parquet(store).select("doc_id")
-    docs.join(known, "doc_id", "left_anti").select(*docs.columns).write.mode("append").parquet(store)
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "new-documents")
+    new = with_day(docs)
+    new.write.parquet(path)
+    new = read_back(new, path)
+    days = [row[0] for row in new.select("day").distinct().collect()]
+    known = read_back(new, store).where(F.col("day").isin(days)).select("day", "doc_id")
+    new.join(known, ["day", "doc_id"], "left_anti").select(*new.columns).write.mode("append").partitionBy("day").parquet(store)
 
 
 def append_rate_documents(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Add the pair log's documents to a store; returns the whole store.
 
-    ``store`` is a folder of documents. Without it a copy of the rate_docs
-    table is extended, and the table stays as it is.
+    ``store`` is a folder that ``create_store`` made. Without it a copy of the
+    rate_docs table is extended, and the table stays as it is.
     """
     if store is None:
         store = fresh_dir(spark, "rate-store")
-        read_table(spark, root, "rate_docs").write.parquet(store)
-    append_documents(rate_documents(spark, root), store)
-    return spark.read.parquet(store)
+        create_store(read_table(spark, root, "rate_docs"), store)
+    docs = rate_documents(spark, root)
+    append_documents(docs, store)
+    return read_back(with_day(docs), store).drop("day")
+
+
+def append_daily_rates(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Load the pair log day by day into a table of rates; returns the table.
+
+    Each run reads the rows received on one day (UTC) and replaces that day's
+    partition, ``load_date``, so a repeated run changes nothing. A tick whose
+    rows came on two days has a row for each; their counts add up.
+    """
+    table = table or fresh_dir(spark, "daily-rates")
+    z = load_zone_context(spark, root)
+    pairs = read_matchings(spark, root)
+    days = sorted(row[0] for row in pairs.select(F.to_date("received_at")).distinct().collect())
+    for day in days:
+        load_day(pairs, day, z, table)
+    columns = ["load_date", "side", "zone", "computed_at", "n_matched", "n_pairs", "rate"]
+    return spark.read.parquet(table).select(columns) if days else day_rates(pairs, date(1970, 1, 1), z).select(columns)
+
+
+def day_rates(pairs: DataFrame, day: date, zones: Zones) -> DataFrame:
+    """Rates per side, zone and tick of the pairs received on one day (UTC)."""
+    start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
+    received = pairs.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    return R.tick_rates(zone_join(match_points(received), zones.index)).withColumn("load_date", F.lit(day))
+
+
+def load_day(pairs: DataFrame, day: date, zones: Zones, table: str) -> None:
+    """Replace one day's partition of the table by the rates of that day."""
+    (day_rates(pairs, day, zones).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date").parquet(table))
+
+
+def merged_documents(docs: DataFrame) -> DataFrame:
+    """One document per side, zone and tick: counts summed, the newest polygon."""
+    merged = docs.groupBy(*DOCUMENT_KEY).agg(
+        F.max_by("polygon", "written_at").alias("polygon"), F.min("doc_id").alias("doc_id"),
+        F.sum("n_matched").alias("n_matched"), F.sum("n_pairs").alias("n_pairs"))
+    return merged.withColumn("rate", F.col("n_matched") / F.col("n_pairs"))
+
+
+def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Smoothed rate of every accepted request, on its own side, from documents."""
+    probes = accepted_probes(requests)
+    return probes.select("probe_id", "side").join(smoothed_rates(probes, docs), "probe_id").select(
+        "probe_id", "side", "result", "n_used")
 
 
 def match_log_to_smoothed_rates(spark: SparkSession, root: str,
@@ -73,11 +146,9 @@ def match_log_to_smoothed_rates(spark: SparkSession, root: str,
     not given).
     """
     store = store or fresh_dir(spark, "log-rates")
-    rate_documents(spark, root).write.parquet(store)
-    probes = accepted_probes(read_table(spark, root, "probe_requests"))
-    answers = smoothed_rates(probes, spark.read.parquet(store))
-    return probes.select("probe_id", "side").join(answers, "probe_id").select(
-        "probe_id", "side", "result", "n_used")
+    docs = rate_documents(spark, root)
+    docs.write.parquet(store)
+    return answer_requests(read_table(spark, root, "probe_requests"), read_back(docs, store))
 
 
 def stored_tick_rates(docs: DataFrame) -> DataFrame:

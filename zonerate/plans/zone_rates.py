@@ -21,7 +21,7 @@ from zonerate.operators.points import match_points
 from zonerate.operators.zone_join import zone_join
 from zonerate.plans.context import load_zone_context, positions_with_zone_lists, zoned_points
 from zonerate.session import fresh_dir
-from zonerate.sources.tables import read_matchings
+from zonerate.sources.tables import read_back, read_matchings
 from zonerate.sources.writers import write_rates_by_side
 from zonerate.sources.zones import zone_summary
 
@@ -78,8 +78,9 @@ def matchings_to_rates(spark: SparkSession, root: str, out_path: str | None = No
     and returns the stored table.
     """
     path = out_path or fresh_dir(spark, "tick-rates")
-    write_rates_by_side(tick_rates(spark, root), path)
-    return spark.read.parquet(path).select(*RATE_COLUMNS)
+    rates = tick_rates(spark, root)
+    write_rates_by_side(rates, path)
+    return read_back(rates, path)
 
 
 def rates_with_geometry(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,7 @@ def rates_with_geometry(spark: SparkSession, root: str) -> DataFrame:
     z = load_zone_context(spark, root)
     rates = R.tick_rates(zoned_points(spark, root, zones=z))
     rings = z.zones.select("zone", G.ring_to_positions(F.col("ring")).alias("ring"))
-    return rates.join(F.broadcast(rings), "zone").select(
+    return rates.join(rings, "zone").select(
         "side", "zone", "computed_at", "rate", "ring")
 
 

@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to, which may hold no rows and so no
+    schema of its own."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_matchings(spark: SparkSession, root: str) -> DataFrame:
     """The typed pair log: one row per tried (request, driver) pair."""
     return read_table(spark, root, "matchings")
