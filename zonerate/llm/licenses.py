@@ -1,7 +1,8 @@
 """Finding licence notices by exact set similarity with known templates.
 
-Each line of a text is a block of words. A block matches a template if it
-holds at least a given share of the template's words. Words are put in order
+Each line of a text is a block of words, and so is each run of as many words as
+a template has, on however many lines. A block matches a template if it holds at
+least a given share of the template's words. Words are put in order
 of how many documents have them, rarest first. A matching block must then share
 a word with the template's prefix, have enough template words (length filter)
 and enough of them from the shared word on (positional filter); what passes is
@@ -57,11 +58,12 @@ class Templates:
     def __init__(self, templates: list[tuple[str, str]], documents_with: dict[bytes, int], containment: float):
         words = {w for _, text in templates for w in fold(text)}
         self.rank = {w: i for i, w in enumerate(sorted(words, key=lambda w: (documents_with.get(w, 0), w)))}
-        self.sets, self.prefixes = [], {}
+        self.sets, self.sizes, self.prefixes = [], [], {}
         for number, (label, text) in enumerate(templates):
             ordered = sorted(set(fold(text)), key=self.rank.__getitem__)
             needed = next(k for k in range(1, len(ordered) + 1) if k >= containment * len(ordered) - 1e-9)
             self.sets.append((label, frozenset(ordered), needed))
+            self.sizes.append(len(fold(text)))
             for place, word in enumerate(ordered[:len(ordered) - needed + 1]):
                 self.prefixes.setdefault(word, []).append((number, len(ordered) - place))
 
@@ -84,6 +86,24 @@ class Templates:
         return found
 
 
+    def runs(self, words: list[bytes]) -> dict[str, float]:
+        """As ``matches``, for the best run of a template's own number of words."""
+        found: dict[str, float] = {}
+        if self.prefixes.keys().isdisjoint(words):
+            return found
+        for at, word in enumerate(words):
+            for number, _ in self.prefixes.get(word, ()):
+                label, wanted, needed = self.sets[number]
+                size = self.sizes[number]
+                near = words[max(0, at - size + 1):at + size]
+                if len(wanted.intersection(near)) < needed:
+                    continue
+                overlap = max(len(wanted.intersection(near[i:i + size])) for i in range(max(1, len(near) - size + 1)))
+                if overlap >= needed:
+                    found[label] = max(found.get(label, 0.0), overlap / len(wanted))
+        return found
+
+
 def scan_text(text: str | None, templates: Templates, phrases: dict[str, str]) -> tuple:
     """One text's words, phrase places (count, first and last word), labels by
     phrase, all labels and the best match."""
@@ -94,6 +114,8 @@ def scan_text(text: str | None, templates: Templates, phrases: dict[str, str]) -
         for label, share in templates.matches(set(block)).items():
             labels[label] = max(labels.get(label, 0.0), share)
         words += block
+    for label, share in templates.runs(words).items():
+        labels[label] = max(labels.get(label, 0.0), share)
     joined = b" " + b" ".join(words) + b" "
     places, by_phrase = [], set()
     for phrase, label in phrases.items():
@@ -129,7 +151,7 @@ def scan(docs: DataFrame, text_col: str = "text", templates: list[tuple[str, str
     (the smallest and largest word number at which a phrase starts, else null),
     ``base_labels`` (by phrase), ``labels`` (by phrase or template), both sorted
     and comma-joined, and ``score`` (1 for a phrase, else the largest share of a
-    template's words that one line holds, 0 without a match).
+    template's words that one block holds, 0 without a match).
 
     Null counts as empty. Works for an empty table.
     """

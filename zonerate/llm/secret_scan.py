@@ -3,7 +3,8 @@
 Three forms are always reported: assignments to secret-like names, access keys
 and long hexadecimal strings. Beyond these, a string near a sensitive word is
 reported if a zstandard compressor, primed with common identifiers and the text
-around the string, needs almost as many bytes for it as it has characters.
+around the string, needs almost as many bytes for it as it has characters. The
+lines of a long key count as near the word before its first.
 Names, paths and repeated values compress; random strings do not.
 """
 
@@ -31,6 +32,10 @@ IDENTIFIERS = (
     "header content type application json http https www com org index.html config settings environment variable "
     "username password passwd secret token api_key apiKey access_key private_key client_id client_secret authorization "
     "Bearer Basic signature certificate BEGIN END localhost 127.0.0.1 database connection timeout default example "
+    "configuration environment authentication permission connection exception collection information application "
+    "description operation transaction expression controller manager service provider factory handler listener builder "
+    "initialize execute process register validate generate update delete create remove resource document database message "
+    "session network address interface argument parameter attribute property element context template version directory "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2020-01-01T00:00:00Z true false null none")
 # Characters around a string that prime the compressor, and those before it
 # that must hold a sensitive word.
@@ -39,6 +44,9 @@ REACH = 60
 # Compressed bytes per character from which a string is new; random hexadecimal
 # digits hold half a byte each, and short input is coded less tightly.
 NOVELTY = 0.55
+# Strings without digits or without letters are mostly names and numbers, which
+# a short text's compressor doesn't all know, so they must be newer.
+PLAIN_NOVELTY = 0.72
 
 
 @lru_cache(maxsize=1)
@@ -63,7 +71,7 @@ def find_secrets(text: str | None, threshold: float = NOVELTY) -> list[tuple[str
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     taken = sorted((start, end) for _, start, end in spans)
-    at = 0
+    at, last = 0, -1
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         while at < len(taken) and taken[at][1] <= start:
@@ -71,11 +79,14 @@ def find_secrets(text: str | None, threshold: float = NOVELTY) -> list[tuple[str
         if at < len(taken) and taken[at][0] < end:
             continue
         word = m[0]
-        if not any(map(str.isdigit, word)) or word.isdigit() or not _SENSITIVE.search(text, max(0, start - REACH), start):
+        goes_on = last >= 0 and text[last:start] in ("\n", "\r\n")
+        if not goes_on and not _SENSITIVE.search(text, max(0, start - REACH), start):
             continue
+        plain = word.isdigit() or not any(map(str.isdigit, word))
         around = text[max(0, start - SURROUNDING):start] + text[end:end + SURROUNDING]
-        if novelty(word, around) >= threshold:
+        if novelty(word, around) >= (max(threshold, PLAIN_NOVELTY) if plain else threshold):
             spans.append(("novel", start, end))
+            last = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
