@@ -26,9 +26,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_back(df: DataFrame, path: str) -> DataFrame:
-    """The table that ``df`` was written to, which may hold no rows and so no
-    schema of its own."""
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The table that ``df`` was written to, with its columns in their order.
+
+    The table may hold no rows and so no schema of its own.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def read_matchings(spark: SparkSession, root: str) -> DataFrame:
