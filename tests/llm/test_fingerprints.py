@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 from corpus import ODD_TEXTS, docs_frame, words
@@ -13,8 +14,8 @@ from zonerate.llm import fingerprints, jobs
 
 
 def similarity(a: list[str], b: list[str]) -> float:
-    x, y = ({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (a, b))
-    weight = lambda shingles: sum(1 + len("".join(s).encode()) for s in shingles)
+    x, y = (Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) for w in (a, b))
+    weight = lambda shingles: sum(n * (1 + len("".join(s).encode())) for s, n in shingles.items())
     return weight(x & y) / weight(x | y)
 
 
@@ -33,6 +34,16 @@ def test_shared_samples_estimate_the_weighted_similarity(spark):
     assert abs(found - exact).max() < 0.12 and abs((found - exact).mean()) < 0.02
 
 
+def test_a_passage_said_often_weighs_more(spark):
+    passage, rest = words(1, 40), words(2, 400)
+    versions = [passage + rest, passage * 10 + rest, passage * 1000 + rest]
+    texts = docs_frame(spark, [(i, " ".join(w)) for i, w in enumerate(versions)])
+    signed = {r.doc_id: np.array(r.signature) for r in fingerprints.sign(texts.union(texts), ["doc_id"], samples=256).collect()}
+    for a, b in ((0, 1), (1, 2), (0, 2)):
+        assert abs((signed[a] == signed[b]).mean() - similarity(versions[a], versions[b])) < 0.12
+    assert (signed[0] == signed[2]).mean() < 0.1
+
+
 def test_documents_and_their_edits(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = sorted(((r.doc_id, r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()), reverse=True)

@@ -1,13 +1,13 @@
 """Fingerprints of weighted word shingles by consistent weighted sampling.
 
-A text is its set of five-word shingles, each weighted by its letters, so that
-long words count more than short ones. For each of K samples a shingle draws two
+A text is its five-word shingles, each weighted by its letters times how often
+it occurs, so that long words count more than short ones and a passage said
+twice more than one said once. For each of K samples a shingle draws two
 gamma variates and a uniform one from its hash; with its weight they give it a
 value, and the smallest value in the text is the sample. Two texts share a
 sample with a probability equal to their generalised Jaccard similarity: the
-weight of their common shingles over that of all. A value depends on nothing
-but the shingle, so equal values stand for equal picks, and the samples of a
-text are the smallest of its parts'.
+lesser weights of all shingles over the greater ones. A value depends on nothing
+but the shingle and its weight, so equal values stand for equal picks.
 
 Everything runs in built-in Spark functions: shingles are exploded inside a
 task, and each text leaves it as one row of minima.
@@ -55,25 +55,31 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced(text), " "), "")
 
 
-def sample(texts: DataFrame, keys: list[str], words_col: str = "words", samples: int = SAMPLES,
-           width: int = SHINGLE_WORDS) -> DataFrame:
-    """Smallest values m0, m1, ... of all rows with the same ``keys``.
+def shingles(texts: DataFrame, keys: list[str], words_col: str = "words", width: int = SHINGLE_WORDS) -> DataFrame:
+    """Each occurrence of a shingle: ``keys``, ``term`` (its hash) and ``letters`` (its bytes and one).
 
     ``words_col`` holds arrays of words. Fewer words than a shingle has are one
     shingle; no words are an empty one, so wordless texts equal each other.
-    Repeated rows change nothing. Rows already partitioned by some of the keys
-    are not shuffled.
     """
     words, i = F.col(words_col), F.col("i")
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
     each = texts.select(*keys, words_col, F.explode(starts).alias("i"))
     parts = [F.get(words, i + k) for k in range(width)]
     letters = sum((F.coalesce(F.octet_length(w), F.lit(0)) for w in parts), F.lit(1))
+    return each.select(*keys, F.xxhash64(*parts).alias("term"), letters.alias("letters"))
+
+
+def sample(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """Smallest values m0, m1, ... of the terms (``term``, ``weight``) with the same ``keys``.
+
+    A term stands once for each of the keys, with its whole weight. Rows already
+    partitioned by some of the keys are not shuffled.
+    """
     gammas = _gamma_quantiles()
     # Tied to a column, the two tables stay columns; as plain constants they
     # would be written into each of the samples' expressions.
-    tables = [F.when(i >= 0, F.lit(t)).alias(name) for t, name in ((gammas, "gamma"), (np.log(gammas), "log_gamma"))]
-    each = each.select(*keys, F.xxhash64(*parts).alias("term"), F.log(letters.cast("double")).alias("log_weight"), *tables)
+    tables = [F.when(F.col("weight") > 0, F.lit(t)).alias(name) for t, name in ((gammas, "gamma"), (np.log(gammas), "log_gamma"))]
+    each = terms.select(*keys, "term", F.log(F.col("weight").cast("double")).alias("log_weight"), *tables)
     return each.groupBy(*keys).agg(*[F.min(_sample_value(
         F.col("term"), F.col("log_weight"), k, F.col("gamma"), F.col("log_gamma"))).alias(f"m{k}") for k in range(samples)])
 
@@ -84,9 +90,15 @@ def signature(samples: int = SAMPLES) -> Column:
 
 
 def sign(texts: DataFrame, keys: list[str], text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """Column ``signature`` for each distinct ``keys``; null texts count as empty."""
-    rows = texts.select(*keys, split_words(F.col(text_col)).alias("words"))
-    return sample(rows, keys, samples=samples).select(*keys, signature(samples).alias("signature"))
+    """Column ``signature`` for each distinct ``keys``; null texts count as empty.
+
+    Repeated rows change nothing; of different texts with the same keys the
+    greatest is signed.
+    """
+    single = texts.groupBy(*keys).agg(F.max(text_col).alias("text"))
+    found = shingles(single.select(*keys, split_words(F.col("text")).alias("words")), keys)
+    weighted = found.groupBy(*keys, "term").agg((F.max("letters") * F.count(F.lit(1))).alias("weight"))
+    return sample(weighted, keys, samples).select(*keys, signature(samples).alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -101,7 +101,7 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
                                              F.substring("text", F.lit(1), F.col("n")).alias("start"), "n")
     head = F.substring("text", F.lit(1), F.length("text") - F.col("n"))
     both = texts.join(starts, keys).select(*keys, "text", head.alias("head"), F.concat(head, "start").alias("edited"))
-    # Shingles within the words that both versions share are sampled once. The
+    # Shingles within the words that both versions share are made once. The
     # last word before the edit may go on differently, so it is not among them.
     split = both.select(*keys, *[fingerprints.split_words(F.col(c)).alias(c) for c in ("text", "edited")],
                         F.greatest(F.size(fingerprints.split_words(F.col("head"))) - 1, F.lit(0)).alias("same"))
@@ -111,7 +111,14 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(1).alias("part"), F.slice("text", first + 1, F.size("text") + 1).alias("words")),
         F.struct(F.lit(2).alias("part"), F.slice("edited", first + 1, F.size("edited") + 1).alias("words")))).alias("p"))
     parts = parts.select(*keys, "p.*").where("part > 0 or size(words) > 0")
-    sampled = fingerprints.sample(parts, [*keys, "part"])
+    counted = fingerprints.shingles(parts, [*keys, "part"]).groupBy(*keys, "term").agg(
+        F.max("letters").alias("letters"), F.count_if(F.col("part") != 2).alias("own"), F.count_if(F.col("part") != 1).alias("changed"))
+    # A shingle that both versions have equally often (part 0) is sampled once for both.
+    both_, own, changed = [F.struct(F.lit(part).alias("part"), F.col(n).alias("n")) for part, n in enumerate(("own", "own", "changed"))]
+    versions = F.when(F.col("own") == F.col("changed"), F.array(both_)).otherwise(F.array(own, changed))
+    weighted = counted.select(*keys, "term", "letters", F.explode(versions).alias("v")).where("v.n > 0")
+    sampled = fingerprints.sample(weighted.select(*keys, "v.part", "term", (F.col("letters") * F.col("v.n")).alias("weight")),
+                                  [*keys, "part"])
     minima = [c for c in sampled.columns if c not in (*keys, "part")]
 
     def of_parts(*chosen: int) -> Column:
