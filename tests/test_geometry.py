@@ -114,6 +114,31 @@ def test_covering_matches_exact_arithmetic(spark, cells):
     assert hit == expected
 
 
+def test_points_a_rounding_step_from_slanted_edges(spark):
+    rng = random.Random(3)
+    ring = [(0.1, 0.2), (900.7, 313.3), (300.3, 700.9), (0.1, 0.2)]
+    points = list(ring)
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        for _ in range(400):
+            t = rng.random() ** 4
+            x, y = x1 + t * (x2 - x1), y1 + t * (y2 - y1)
+            points += [(x, y), (math.nextafter(x, 9999), y), (x, math.nextafter(y, -99)), (x + 1e-9, y)]
+    # Points exactly on a slanted edge of a second, plainer ring.
+    plain = [(0.0, 0.0), (3.0, 1.0), (0.0, 7.0), (0.0, 0.0)]
+    points += [(3 * k / 64, k / 64) for k in range(65)] + [(3 * k / 64, math.nextafter(k / 64, -1)) for k in range(65)]
+    zones, _ = load_zones(spark.createDataFrame([(wkt(*ring), "a"), (wkt(*plain), "b")], "wkt string, zone string"))
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "id long, x double, y double")
+    want = {(i, name) for i, p in enumerate(points) for name, r in (("a", ring), ("b", plain)) if exact_covers(r, *p)}
+    assert {(r.id, r.zone) for r in zone_join(df, build_zone_index(zones)).collect()} == want
+
+    def rounded(r, x, y):  # the same test in plain double arithmetic
+        sides = [((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1), x1, y1, x2, y2) for (x1, y1), (x2, y2) in zip(r, r[1:])]
+        if any(s == 0 and min(a, c) <= x <= max(a, c) and min(b, d) <= y <= max(b, d) for s, a, b, c, d in sides):
+            return True
+        return sum((b <= y < d and s > 0) or (d <= y < b and s < 0) for s, a, b, c, d in sides) % 2 == 1
+    assert sum(rounded(ring, *p) != exact_covers(ring, *p) for p in points) > 50
+
+
 def test_null_coordinates_join_nothing(spark):
     zones, _ = load_zones(spark.createDataFrame([(wkt(*CONCAVE), "V")], "wkt string, zone string"))
     index = build_zone_index(zones)

@@ -3,9 +3,9 @@
 Zones are rings of (x, y) positions. ``x`` is always the field the log calls
 longitude and ``y`` the one it calls latitude; nothing is ever swapped.
 
-Containment includes the boundary and uses only multiplications and
-comparisons of doubles (no division), so a point on a vertex or on an
-axis-parallel edge is decided exactly.
+Containment includes the boundary and is exact for the doubles given: double
+arithmetic decides wherever its rounding can't change the answer, and sums
+without rounding decide the few points left, all next to a slanted edge.
 """
 
 from __future__ import annotations
@@ -25,6 +25,14 @@ WKT_EMPTY = r"(?i)^\s*POLYGON\s+EMPTY\s*$"
 
 # Bit added per edge a point lies on; crossings add 1, so parity is untouched.
 _ON_EDGE = 1 << 32
+# Bit added per edge whose side double arithmetic can't tell for sure.
+_DOUBTFUL = 1 << 48
+# A difference of two products of differences is off by less than four roundings
+# of 2^-53 of both products' sizes. Where that matters the two are nearly equal,
+# so it is less than this share of one.
+_ROUNDING = 9 * 2.0 ** -53
+# Multiplying by this splits a double into two halves of 26 bits.
+_HALVES = 2.0 ** 27 + 1
 
 
 def wkt_ring_text(wkt: Column) -> Column:
@@ -96,6 +104,40 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
     }
 
 
+def _two_sum(a: Column, b: Column) -> tuple[Column, Column]:
+    """The rounded sum of two doubles and what rounding took from it."""
+    total = a + b
+    return total, (a - (total - (total - a))) + (b - (total - a))
+
+
+def exact_sign(products: list[tuple[Column, Column]]) -> Column:
+    """Sign (-1.0, 0.0 or 1.0) of the sum of products of doubles, without rounding.
+
+    Each product becomes two doubles that add up to it. They are added one by
+    one to a list of doubles, ordered by size and without common bits, whose
+    sum is the exact total: its last number other than 0 has the total's sign.
+    """
+    def high(v: Column) -> Column:
+        return v * F.lit(_HALVES) - (v * F.lit(_HALVES) - v)
+
+    def exact_product(p: Column) -> Column:
+        a, b, a1, b1 = p["a"], p["b"], p["a1"], p["b1"]
+        a2, b2 = a - a1, b - b1
+        return F.array(a * b, a2 * b2 - (((a * b - a1 * b1) - a2 * b1) - a1 * b2))
+
+    def add(total: Column, term: Column) -> Column:
+        def carry_on(state: Column, v: Column) -> Column:
+            carry, rest = _two_sum(state["carry"], v)
+            return F.struct(carry.alias("carry"), F.concat(state["done"], F.array(rest)).alias("done"))
+        start = F.struct(term.alias("carry"), none.alias("done"))
+        return F.aggregate(total, start, carry_on, lambda state: F.concat(state["done"], F.array(state["carry"])))
+
+    none = F.array().cast("array<double>")
+    pairs = F.array(*[F.struct(a.alias("a"), b.alias("b"), high(a).alias("a1"), high(b).alias("b1")) for a, b in products])
+    last = lambda total: F.signum(F.aggregate(total, F.lit(0.0), lambda found, v: F.when(v != 0, v).otherwise(found)))
+    return F.aggregate(F.flatten(F.transform(pairs, exact_product)), none, add, last)
+
+
 def covers(edges: Column, x: Column, y: Column, odd: Column | None = None) -> Column:
     """True when the closed polygon with these edges covers point (x, y).
 
@@ -104,24 +146,35 @@ def covers(edges: Column, x: Column, y: Column, odd: Column | None = None) -> Co
     ``odd`` tells whether the ray crosses an odd number of edges that are not
     in ``edges``. Null coordinates give false.
     """
-    def step(acc, e):
+    def edge_value(e: Column, side: Column) -> Column:
+        """``side`` is positive for points left of the edge's way up."""
+        on_edge = (side == 0) & (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
+        crosses = ((e["y1"] <= y) & (y < e["y2"]) & (side > 0)) | ((e["y2"] <= y) & (y < e["y1"]) & (side < 0))
+        return F.when(on_edge, F.lit(_ON_EDGE)).when(crosses, F.lit(1)).otherwise(F.lit(0))
+
+    def quick(e: Column) -> Column:
         lhs = (e["x2"] - e["x1"]) * (y - e["y1"])
         rhs = (e["y2"] - e["y1"]) * (x - e["x1"])
-        on_edge = (
-            (lhs == rhs)
-            & (x >= F.least(e["x1"], e["x2"])) & (x <= F.greatest(e["x1"], e["x2"]))
-            & (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"]))
-        )
-        crosses = (
-            ((e["y1"] <= y) & (y < e["y2"]) & (lhs > rhs))
-            | ((e["y2"] <= y) & (y < e["y1"]) & (lhs < rhs))
-        )
-        return acc + F.when(on_edge, F.lit(_ON_EDGE)).when(crosses, F.lit(1)).otherwise(F.lit(0))
-
-    total = F.aggregate(edges, F.lit(0).cast("bigint"), step)
-    others = F.lit(0) if odd is None else odd.cast("int")
-    inside = (total >= F.lit(_ON_EDGE)) | (F.pmod(total + others, F.lit(2)) == 1)
-    return F.coalesce(x.isNotNull() & y.isNotNull() & inside, F.lit(False))
+        doubtful = (F.abs(lhs - rhs) < F.abs(lhs) * F.lit(_ROUNDING)) & ((x != e["x2"]) | (y != e["y2"]))
+        return F.when(doubtful, F.lit(_DOUBTFUL)).otherwise(edge_value(e, lhs - rhs))
+
+    def exact(e: Column) -> Column:
+        # The products of the two differences, multiplied out.
+        side = exact_sign([(e["x2"], y), (-e["x2"], e["y1"]), (-e["x1"], y), (-e["y2"], x), (e["y2"], e["x1"]), (e["y1"], x)])
+        return F.aggregate(F.array(side), F.lit(0).cast("bigint"), lambda _, s: edge_value(e, s).cast("bigint"))
+
+    def total(value, finish) -> Column:
+        def step(acc: Column, e: Column) -> Column:
+            level = (y >= F.least(e["y1"], e["y2"])) & (y <= F.greatest(e["y1"], e["y2"]))
+            return F.when(level, acc + value(e)).otherwise(acc)
+        return F.aggregate(edges, F.lit(0).cast("bigint"), step, finish)
+
+    def inside(n: Column) -> Column:
+        others = F.lit(0) if odd is None else odd.cast("int")
+        return (n >= F.lit(_ON_EDGE)) | (F.pmod(n + others, F.lit(2)) == 1)
+
+    covered = total(quick, lambda n: F.when(n >= F.lit(_DOUBTFUL), total(exact, inside)).otherwise(inside(n)))
+    return F.coalesce(x.isNotNull() & y.isNotNull() & covered, F.lit(False))
 
 
 def in_box(x: Column, y: Column, min_x: Column, max_x: Column,

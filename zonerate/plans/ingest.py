@@ -78,14 +78,26 @@ def ingest_match_files_to_topic(spark: SparkSession, root: str,
 
 def match_files_to_rates(spark: SparkSession, root: str, out_path: str | None = None,
                          quarantine_path: str | None = None) -> DataFrame:
-    """Batch job: '.csv' objects -> decoded records -> zoned rates per tick.
+    """Batch job: listed '.csv' objects -> decoded records -> zoned rates per tick."""
+    lines = ML.object_lines(ML.csv_objects(read_listing(spark, root)))
+    return lines_to_rates(spark, lines, root, out_path, quarantine_path)
+
+
+def stored_files_to_rates(spark: SparkSession, prefix: str, root: str, out_path: str | None = None,
+                          quarantine_path: str | None = None) -> DataFrame:
+    """The same job for '.csv' objects of any size under a storage prefix."""
+    return lines_to_rates(spark, ML.read_csv_lines(spark, prefix), root, out_path, quarantine_path)
 
-    The objects are parsed once into a staging table partitioned by
+
+def lines_to_rates(spark: SparkSession, lines: DataFrame, root: str, out_path: str | None = None,
+                   quarantine_path: str | None = None) -> DataFrame:
+    """Request and driver rates per zone and tick from lines of objects.
+
+    The lines are parsed once into a staging table partitioned by
     validity; invalid lines (object key, line number, reason) go to the
     quarantine and the rates are computed from the valid partition and
     stored partitioned by side.
     """
-    lines = ML.object_lines(ML.csv_objects(read_listing(spark, root)))
     staged_path = fresh_dir(spark, "staged-lines")
     staged = (ML.classify_lines(lines)
               .select("object_key", "line_no", "value", "reason", *typed_fields(F.col("_f")))

@@ -2,19 +2,22 @@
 
 Topic messages arrive as (message_id, topic_partition, partition_offset,
 published_at, value). Bucket objects are listed as (object_key, size_bytes,
-last_modified, body), or read straight from storage with ``read_csv_objects``.
+last_modified, body), or read straight from storage: small ones whole with
+``read_csv_objects``, those of any size in parts with ``read_csv_lines``.
 Either way the lines go through the same grammar (``functions.lines``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonerate.functions.lines import (
     DECODED_COLUMNS, body_lines, fields_reason, fields_tick, split_fields, typed_fields,
 )
 from zonerate.operators.stages import stage_break
+from zonerate.session import fresh_dir
+from zonerate.sources.tables import read_back
 
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -119,6 +122,30 @@ def read_csv_objects(spark: SparkSession, prefix: str) -> DataFrame:
     )
 
 
+def read_csv_lines(spark: SparkSession, prefix: str) -> DataFrame:
+    """Lines of every '.csv' object under a storage prefix, recursively:
+    (object_key, line_no, value), as ``object_lines`` gives for whole objects.
+
+    Large objects are split over tasks. Row ids grow along each split, so a
+    line's number is its distance from the split's first id plus the lines of
+    the splits before. The lines are written once, as ids may differ if an
+    object is read again.
+    """
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+            .option("lineSep", "\n").text(prefix))
+    lines = text.select(
+        F.col("_metadata.file_path").alias("object_key"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.regexp_replace("value", r"\r\z", "").alias("value"))
+    path = fresh_dir(spark, "object-lines")
+    lines.write.parquet(path)
+    lines = read_back(lines, path)
+    splits = lines.groupBy("object_key", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("object_key").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return lines.join(splits, ["object_key", "split"]).select(
+        "object_key", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "value")
+
+
 def file_audit(objects: DataFrame) -> DataFrame:
     """Per object: lines, valid and invalid lines, tick span of valid ones."""
     lines = objects.select(
