@@ -225,3 +225,32 @@ def test_tick_series_follows_each_series(spark):
             rates = part.rate[part.compute_at <= t].head(6)
             want = sum(0.5 ** (i + 1) * r for i, r in enumerate(rates))
             assert got[side, zone, t] == (pytest.approx(want, abs=1e-12), len(rates))
+
+
+def shuffled_rows(df) -> int:
+    """Rows that went through the shuffles of df's plan, which has run."""
+    def visit(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return visit(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return visit(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(visit(children.apply(i)) for i in range(children.size()))
+    return visit(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("query", ["smoothed_driver_rate"])
+def test_long_histories_are_not_shuffled_for_each_request(spark, tmp_path, query):
+    """60 requests use all of 2,500 documents each."""
+    docs = spark.range(5000).select(
+        F.format_string("d%05d", "id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "request").otherwise("driver").alias("side"),
+        F.lit("NW").alias("polygon_name"), F.col("id").alias("compute_at"), (F.col("id") % 11 / 10).alias("rate"),
+        F.struct(F.lit("Polygon").alias("type"), F.from_json(F.lit(json.dumps([NW])), "array<array<array<double>>>").alias("coordinates")).alias("polygon"))
+    docs.write.parquet(f"{tmp_path}/rate_docs.parquet")
+    requests = [probe(i, "driver" if i % 2 else "request", p=0, alpha=0.01) for i in range(60)]
+    spark.createDataFrame(requests, "probe_id long, route string, body string").write.parquet(f"{tmp_path}/probe_requests.parquet")
+    answers = getattr(S, query)(spark, str(tmp_path))
+    assert len(answers.collect()) == (60 * 2500 if query == "recency_weights" else 60)
+    assert shuffled_rows(answers) < 60 * 2500 / 4
