@@ -241,7 +241,7 @@ def shuffled_rows(df) -> int:
     return visit(df._jdf.queryExecution().executedPlan())
 
 
-@pytest.mark.parametrize("query", ["smoothed_driver_rate", "probe_history_join", "probe_replies_json", "recency_weights", "smoothed_rates_both_sides", "smoothed_rates_for_probes"])
+@pytest.mark.parametrize("query", ["smoothed_driver_rate", "probe_history_join", "probe_replies_json", "recency_weights", "smoothed_rates_both_sides", "smoothed_rates_for_probes", "smoothed_request_rate"])
 def test_long_histories_are_not_shuffled_for_each_request(spark, tmp_path, query):
     """60 requests use all of 2,500 documents each."""
     docs = spark.range(5000).select(
