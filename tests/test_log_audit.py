@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -95,3 +97,10 @@ def test_tick_gap_at_the_end_of_the_log(spark, tmp_path):
     for name, ticks, want in (("a", [0, 10, 47], [(20, 40, 3)]), ("b", [0, 10, 30], [(20, 20, 1)]), ("c", [5, 15, 16], [])):
         spark.createDataFrame([(t,) for t in ticks], "computed_at long").write.parquet(f"{tmp_path}/{name}/matchings.parquet")
         assert [tuple(r) for r in L.engine_tick_gaps(spark, f"{tmp_path}/{name}").collect()] == want
+
+
+@pytest.mark.parametrize("query", ["conflicting_pair_positions"])
+def test_pair_rows_are_shuffled_once_by_request(spark, query):
+    plan = getattr(L, query)(spark, table_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert [re.findall(r"[a-z_]+(?=#)", keys) for keys in shuffles] == [["matching_id", "request_id"]]

@@ -104,6 +104,15 @@ def match_conflicts(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("n_matches") >= 2)
 
 
+def by_request(m: DataFrame) -> DataFrame:
+    """Pair rows shuffled once, the pairs of one request in one run together.
+
+    Their long ids repeat next to each other, so the shuffled data packs well, and
+    grouping by these ids and any other columns needs no further shuffle.
+    """
+    return m.repartition("matching_id", "request_id")
+
+
 def duplicate_pair_rows(spark: SparkSession, root: str) -> DataFrame:
     """Pair rows delivered more than once (equal apart from arrival time)."""
     m = read_matchings(spark, root)
@@ -116,7 +125,7 @@ def duplicate_pair_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_pair_positions(spark: SparkSession, root: str) -> DataFrame:
     """(run, request, driver) pairs logged with more than one position set."""
-    m = read_matchings(spark, root)
+    m = by_request(read_matchings(spark, root).drop("computed_at", "received_at"))
     positions = F.struct("request_latitude", "request_longitude", "driver_latitude", "driver_longitude")
     return m.groupBy("matching_id", "request_id", "driver_id").agg(
         F.count(F.lit(1)).alias("rows"),
