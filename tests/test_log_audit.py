@@ -99,7 +99,7 @@ def test_tick_gap_at_the_end_of_the_log(spark, tmp_path):
         assert [tuple(r) for r in L.engine_tick_gaps(spark, f"{tmp_path}/{name}").collect()] == want
 
 
-@pytest.mark.parametrize("query", ["conflicting_pair_positions"])
+@pytest.mark.parametrize("query", ["conflicting_pair_positions", "duplicate_pair_rows"])
 def test_pair_rows_are_shuffled_once_by_request(spark, query):
     plan = getattr(L, query)(spark, table_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)

@@ -115,7 +115,7 @@ def by_request(m: DataFrame) -> DataFrame:
 
 def duplicate_pair_rows(spark: SparkSession, root: str) -> DataFrame:
     """Pair rows delivered more than once (equal apart from arrival time)."""
-    m = read_matchings(spark, root)
+    m = by_request(read_matchings(spark, root))
     return m.groupBy(*PAIR_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received_at"),
