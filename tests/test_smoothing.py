@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stored import table_root
+from zonerate.operators import asof as A
 from zonerate.plans import rate_docs
 from zonerate.plans import smoothing as S
 from zonerate.sources import probes as P
@@ -254,3 +255,20 @@ def test_long_histories_are_not_shuffled_for_each_request(spark, tmp_path, query
     answers = getattr(S, query)(spark, str(tmp_path))
     assert len(answers.collect()) == (60 * 2500 if query == "recency_weights" else 60)
     assert shuffled_rows(answers) < 60 * 2500 / 4
+
+
+def test_weights_are_dealt_out_by_the_size_of_the_result(spark, tmp_path, monkeypatch):
+    """60 requests use all of 2,500 documents: little to shuffle, but 150,000 rows to write."""
+    monkeypatch.setattr(A, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(S, "TASK_ROWS", 10_000, raising=False)
+    spark.range(2500).select(
+        F.format_string("d%05d", "id").alias("doc_id"), F.lit("request").alias("side"), F.lit("NW").alias("polygon_name"),
+        F.col("id").alias("compute_at"), F.lit(0.5).alias("rate"),
+        F.struct(F.lit("Polygon").alias("type"), F.from_json(F.lit(json.dumps([NW])), "array<array<array<double>>>").alias("coordinates")).alias("polygon"),
+    ).write.parquet(f"{tmp_path}/rate_docs.parquet")
+    requests = [probe(i, "request", p=0, alpha=0.01) for i in range(60)]
+    spark.createDataFrame(requests, "probe_id long, route string, body string").write.parquet(f"{tmp_path}/probe_requests.parquet")
+    tasks = S.recency_weights(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(
+        F.count("i").alias("n"), F.countDistinct("doc_id").alias("docs")).collect()
+    assert sum(t.n for t in tasks) == 60 * 2500
+    assert max(t.docs for t in tasks) < 2500 / 2
